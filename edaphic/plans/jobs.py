@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edaphic.operators import blocks as BL
+from edaphic.operators import identities as ID
+from edaphic.operators import master_stats as ST
 from edaphic.operators import readings as RD
 from edaphic.operators import samples as SM
 from edaphic.plans.load import ID_RANGE, REVIEWED, THREE_BLOCK, TWO_BLOCK, SoilLoad, first_error_report
@@ -354,3 +356,33 @@ def dedupe_master_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{run_folder(spark, 'dedupe')}/master"
     MS.write_master(MS.dedupe(SoilTables(spark, base_dir).soil_dataset), path, mode="overwrite")
     return MS.read_master(spark, path)
+
+
+# -- master-table analytics -------------------------------------------------------------------------
+def crosswalk_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = SoilTables(spark, base_dir)
+    return ST.crosswalk_coverage(t.sheet_layouts, t.crosswalk)
+
+
+def site_parameter_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.site_parameter_summary(SoilTables(spark, base_dir).soil_dataset)
+
+
+def parameter_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.parameter_value_quantiles(SoilTables(spark, base_dir).soil_dataset)
+
+
+def distinct_samples_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.distinct_samples_approx(SoilTables(spark, base_dir).soil_dataset)
+
+
+def reading_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.reading_outliers(SoilTables(spark, base_dir).soil_dataset)
+
+
+def site_year_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.site_year_trend(ST.site_parameter_summary(SoilTables(spark, base_dir).soil_dataset))
+
+
+def link_sample_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ID.sample_identity_groups(_load(spark, base_dir).roster)
