@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from edaphic.operators import blocks as BL
 from edaphic.operators import identities as ID
 from edaphic.operators import master_stats as ST
+from edaphic.operators import models as MD
 from edaphic.operators import readings as RD
 from edaphic.operators import samples as SM
 from edaphic.plans.load import ID_RANGE, REVIEWED, THREE_BLOCK, TWO_BLOCK, SoilLoad, first_error_report
 from edaphic.session import run_folder
+from edaphic.streaming import loads as SL
 from edaphic.sources import master as MS
 from edaphic.sources import sheets as SH
 from edaphic.sources.tables import MASTER_ROWS, SoilTables
@@ -386,3 +388,35 @@ def site_year_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def link_sample_identities(spark: SparkSession, base_dir: str) -> DataFrame:
     return ID.sample_identity_groups(_load(spark, base_dir).roster)
+
+
+# -- learned helpers --------------------------------------------------------------------------------
+def texture_class_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    return MD.texture_predictions(_load(spark, base_dir).readings)
+
+
+def suggest_crosswalk_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = SoilTables(spark, base_dir)
+    return MD.suggest_crosswalk(t.sheet_layouts, t.crosswalk)
+
+
+def reading_anomaly_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the readings of the current load against each site's history in the master table."""
+    load = _load(spark, base_dir)
+    return MD.score_readings(load.master_rows(), load.tables.soil_dataset)
+
+
+# -- streaming --------------------------------------------------------------------------------------
+def stream_delivery_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the sheet files through the load; return the master rows once all have arrived."""
+    tables = SoilTables(spark, base_dir)
+    runner = SL.StreamingLoad(tables, run_folder(spark, "stream-loads"))
+    runner.run(SL.sheet_stream(spark, base_dir, "lab_sheets.parquet"))
+    return runner.table()
+
+
+def stream_violation_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables = SoilTables(spark, base_dir)
+    runner = SL.ViolationAlerts(tables, run_folder(spark, "stream-alerts"))
+    runner.run(SL.sheet_stream(spark, base_dir, "lab_sheets.parquet"))
+    return runner.table()
