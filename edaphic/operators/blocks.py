@@ -25,6 +25,7 @@ from edaphic.functions.ids import cell_at, harmonize_suffix, lab_number
 BUCKET_ROWS = 64
 ID_RANGE = "id_range"
 MAX_FIXPOINT_PASSES = 10_000
+CUT_EVERY = 8
 
 
 def block_layouts(sheet_layouts: DataFrame, current: DataFrame) -> DataFrame:
@@ -104,22 +105,31 @@ def locate_chained(blocks: DataFrame, cands: DataFrame) -> DataFrame:
 
     ``blocks`` has delivery_id, block_no, block_ord, n_rows. Starting from the lower bound "least
     candidate anywhere", each pass can only move anchors down the sheet (or lose them), so repeating
-    it reaches the sequential answer; it stops when a pass changes nothing.
+    it reaches the sequential answer; it stops when a pass changes nothing. The pass states are one
+    row per block: they are persisted between passes, and every CUT_EVERY passes checkpointed to the
+    session's checkpoint folder so lineage stays short however many passes a sheet needs.
     """
-    blocks = blocks.select("delivery_id", "block_no", "block_ord", "n_rows")
+    blocks = blocks.select("delivery_id", "block_no", "block_ord", "n_rows").persist()
     cands = cands.join(blocks.select("delivery_id", "block_no"), ["delivery_id", "block_no"],
                        "left_semi").checkpoint(eager=True)
     lowest = cands.groupBy("delivery_id", "block_no").agg(F.min("row_idx").alias("anchor_row"))
-    state = blocks.join(lowest, ["delivery_id", "block_no"], "left").checkpoint(eager=True)
-    for _ in range(MAX_FIXPOINT_PASSES):
-        nxt = _chain_pass(blocks, cands, state).checkpoint(eager=True)
+    state = blocks.join(lowest, ["delivery_id", "block_no"], "left").persist()
+    kept = [blocks, state]
+    for n in range(1, MAX_FIXPOINT_PASSES + 1):
+        nxt = _chain_pass(blocks, cands, state)
+        nxt = nxt.checkpoint(eager=True) if n % CUT_EVERY == 0 else nxt.persist()
+        kept.append(nxt)
         moved = (nxt.alias("n").join(state.alias("o"), ["delivery_id", "block_no"])
-                 .filter(~F.col("n.anchor_row").eqNullSafe(F.col("o.anchor_row"))).limit(1).count())
+                 .filter(~F.col("n.anchor_row").eqNullSafe(F.col("o.anchor_row"))).count())
         state = nxt
         if moved == 0:
             break
-    return state.select("delivery_id", "block_no", "anchor_row",
-                        (F.col("anchor_row") + F.col("n_rows") - 1).alias("end_row"))
+    located = state.select("delivery_id", "block_no", "anchor_row",
+                           (F.col("anchor_row") + F.col("n_rows") - 1).alias("end_row")
+                           ).checkpoint(eager=True)
+    for df in kept:
+        df.unpersist()
+    return located
 
 
 def locate_id_range(blocks: DataFrame, cands: DataFrame, lasts: DataFrame) -> DataFrame:

@@ -26,6 +26,9 @@ def build_session(app_name: str = "edaphic", master: str | None = None,
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        # Sheet rows expand about tenfold into readings after the block join, so a small shuffle must
+        # not be coalesced into a single task: keep partitions down to 32 KB.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32KB",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
