@@ -96,3 +96,52 @@ def crosswalk_coverage(sheet_layouts: DataFrame, crosswalk: DataFrame) -> DataFr
     return per.join(mapped, "param_name", "left").select(
         "layout_style", "param_name", "deliveries",
         F.coalesce("mapped_rows", F.lit(0)).cast("bigint").alias("mapped_rows"))
+
+
+_COPY_COLUMNS = ('Protocol, SiteName, EventName, StartDate, YearSampled, ParameterRaw, UnitRaw, '
+                 'ParameterDataset, UnitDataset, QC_Status, QC_Flag, QC_Notes, DataFlag, "Count", '
+                 'StDev, STErr, "Value", "Min", "Max", delivery_id, block_no, row_idx, col_idx')
+
+# SQL statement of site_parameter_summary over soil_dataset (copies counted once).
+SITE_PARAMETER_SUMMARY_SQL = f"""
+WITH d AS (SELECT DISTINCT {_COPY_COLUMNS} FROM soil_dataset)
+SELECT SiteName, ParameterDataset, YearSampled, count(*) AS n, min("Min") AS min_value,
+       max("Min") AS max_value, avg("Min") AS mean_value
+FROM d WHERE "Min" IS NOT NULL AND "Min" <> -999 AND YearSampled IS NOT NULL
+GROUP BY SiteName, ParameterDataset, YearSampled
+"""
+
+# SQL statement of reading_outliers over soil_dataset (quantile_disc gives the lower middle value).
+READING_OUTLIERS_SQL = """
+WITH r AS (SELECT * FROM soil_dataset WHERE "Min" IS NOT NULL AND "Min" <> -999),
+m AS (SELECT ParameterDataset, quantile_disc("Min", 0.5) AS m FROM r GROUP BY ParameterDataset),
+d AS (SELECT r.ParameterDataset, quantile_disc(abs(r."Min" - m.m), 0.5) AS d
+      FROM r JOIN m ON r.ParameterDataset = m.ParameterDataset GROUP BY r.ParameterDataset)
+SELECT r.result_id, r.ParameterDataset, r."Min", abs(r."Min" - m.m) / d.d AS score
+FROM r JOIN m ON r.ParameterDataset = m.ParameterDataset
+       JOIN d ON r.ParameterDataset = d.ParameterDataset
+WHERE d.d > 0 AND abs(r."Min" - m.m) / d.d > 5
+"""
+
+# SQL statement of site_year_trend over soil_dataset.
+SITE_YEAR_TREND_SQL = f"""
+WITH d AS (SELECT DISTINCT {_COPY_COLUMNS} FROM soil_dataset),
+s AS (SELECT SiteName, ParameterDataset, YearSampled, avg("Min") AS mean_value
+      FROM d WHERE "Min" IS NOT NULL AND "Min" <> -999 AND YearSampled IS NOT NULL
+      GROUP BY SiteName, ParameterDataset, YearSampled)
+SELECT SiteName, ParameterDataset, CAST(count(*) AS INTEGER) AS years,
+       min(YearSampled) AS first_year, max(YearSampled) AS last_year,
+       regr_slope(mean_value, YearSampled) AS slope
+FROM s GROUP BY SiteName, ParameterDataset HAVING count(*) >= 3
+"""
+
+# SQL statement of crosswalk_coverage over sheet_layouts and name_unit_crosswalk.
+CROSSWALK_COVERAGE_SQL = """
+WITH l AS (SELECT DISTINCT ON (delivery_id, block_no) * FROM sheet_layouts),
+p AS (SELECT DISTINCT layout_style, delivery_id, unnest(param_names) AS param_name FROM l),
+c AS (SELECT ParameterNative, count(*) AS k FROM name_unit_crosswalk GROUP BY ParameterNative)
+SELECT p.layout_style, p.param_name, count(DISTINCT p.delivery_id) AS deliveries,
+       CAST(coalesce(max(c.k), 0) AS BIGINT) AS mapped_rows
+FROM p LEFT JOIN c ON c.ParameterNative = p.param_name
+GROUP BY p.layout_style, p.param_name
+"""

@@ -170,3 +170,26 @@ def late_deliveries(current: DataFrame, metadata: DataFrame, days: int = 365) ->
             .filter(F.col("last_sampled").isNotNull())
             .select("delivery_id", "received_at", "last_sampled", lag.alias("lag_days"))
             .filter(F.col("lag_days") > days))
+
+
+# SQL statement of wetland_sample_events over wetland_soil and wetland_events.
+WETLAND_SAMPLE_EVENTS_SQL = """
+SELECT s.Chem, s.EventName, e.StartDate
+FROM wetland_soil s JOIN wetland_events e ON s.EventName = e.EventName
+"""
+
+# SQL statement of duplicate_dimension_keys over the four dimension tables.
+DUPLICATE_DIMENSION_KEYS_SQL = """
+SELECT 'upland_events' AS table_name, SiteName || '|' || DateNum AS key_value, count(*) AS "rows"
+FROM upland_events WHERE SiteName IS NOT NULL AND DateNum IS NOT NULL
+GROUP BY SiteName || '|' || DateNum HAVING count(*) >= 2
+UNION ALL
+SELECT 'wetland_events', EventName, count(*) FROM wetland_events
+WHERE EventName IS NOT NULL GROUP BY EventName HAVING count(*) >= 2
+UNION ALL
+SELECT 'wetland_soil', Chem, count(*) FROM wetland_soil
+WHERE Chem IS NOT NULL GROUP BY Chem HAVING count(*) >= 2
+UNION ALL
+SELECT 'name_unit_crosswalk', ParameterNative, count(*) FROM name_unit_crosswalk
+WHERE ParameterNative IS NOT NULL GROUP BY ParameterNative HAVING count(*) >= 2
+"""

@@ -181,3 +181,15 @@ def export_for_review(spark: SparkSession, metadata: DataFrame, path: str) -> Da
             .schema("delivery_id string, SampleName_Lab string, SampleName_Field string, "
                     "Protocol string, SiteName string, EventName string, StartDate timestamp_ntz, "
                     "needs_review boolean").csv(path))
+
+
+# The columns that make two master rows copies of each other (all but result_id and loaded_at).
+_COPY_COLUMNS = ", ".join(f'"{c}"' for c in SOIL_DATASET.fieldNames()
+                          if c not in ("result_id", "loaded_at"))
+
+# SQL statement of master_duplicate_rows over soil_dataset.
+MASTER_DUPLICATE_ROWS_SQL = f"""
+SELECT delivery_id, block_no, row_idx, col_idx, ParameterRaw, count(*) AS copies,
+       min(result_id) AS keep_result_id
+FROM soil_dataset GROUP BY {_COPY_COLUMNS} HAVING count(*) >= 2
+"""

@@ -119,3 +119,25 @@ def duplicate_ingest_report(lab_sheets: DataFrame) -> DataFrame:
             .filter(F.col("max_copies") > 1)
             .select("delivery_id", "received_at", "rows", "distinct_rows",
                     (F.col("rows") - F.col("distinct_rows")).alias("extra_rows")))
+
+
+# SQL statement of the current sheet over a table named lab_sheets (used to test current_sheet).
+CURRENT_SHEET_SQL = """
+WITH v AS (
+  SELECT * FROM lab_sheets
+  WHERE delivery_id IS NOT NULL AND row_idx IS NOT NULL AND cells IS NOT NULL),
+latest AS (SELECT delivery_id, max(received_at) AS received_at FROM v GROUP BY delivery_id)
+SELECT DISTINCT ON (v.delivery_id, v.row_idx)
+       v.delivery_id, v.row_idx, v.received_at, v.sheet_name, v.source_file, v.cells
+FROM v JOIN latest ON v.delivery_id = latest.delivery_id AND v.received_at = latest.received_at
+"""
+
+# SQL statement of the repeated-rows report over lab_sheets.
+DUPLICATE_INGEST_SQL = """
+WITH c AS (
+  SELECT delivery_id, received_at, count(*) AS n FROM lab_sheets
+  GROUP BY delivery_id, row_idx, cells, sheet_name, source_file, received_at)
+SELECT delivery_id, received_at, CAST(sum(n) AS BIGINT) AS "rows",
+       CAST(count(*) AS BIGINT) AS distinct_rows, CAST(sum(n) - count(*) AS BIGINT) AS extra_rows
+FROM c GROUP BY delivery_id, received_at HAVING max(n) > 1
+"""
