@@ -54,7 +54,9 @@ class SoilLoad:
     # -- sheet and blocks -------------------------------------------------------------------------
     @cached_property
     def current(self) -> DataFrame:
-        cur = current_sheet(self.tables.lab_sheets)
+        """The current sheet with only the columns a load reads (checkpointed rows are not pruned)."""
+        cur = current_sheet(self.tables.lab_sheets).select("delivery_id", "row_idx", "received_at",
+                                                           "cells")
         return cur.checkpoint(eager=True) if self.checkpoint_current else cur
 
     @cached_property
