@@ -31,6 +31,9 @@ def build_session(app_name: str = "edaphic", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32KB",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Let Spark remove checkpoint files of datasets that are no longer referenced, so a long
+        # session running many loads does not fill the shared checkpoint folder.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     conf.update(extra or {})
     for key, value in conf.items():
