@@ -34,55 +34,55 @@ class WordTable:
     """Remembers what an expensive function returns for each distinct word.
 
     ``compute`` takes a list of words and returns (values, lengths): the values of all words one after
-    another, and how many belong to each word. The table is emptied when it would pass ``limit`` words,
-    so its memory is bounded however many distinct words a corpus has.
+    another, and how many belong to each word. A table that would pass ``limit`` words forgets those that
+    only one call asked for, so its memory is bounded however many distinct words a corpus has.
     """
 
     def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
                  limit: int = 600_000):
         self.compute, self.limit = compute, limit
-        self._clear()
-
-    def _clear(self) -> None:
         self.codes: dict[str, int] = {}
         self.values = np.zeros(0, np.int32)
-        self.used = 0
-        self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
+        self.starts, self.lengths, self.calls = (np.zeros(0, np.int64) for _ in range(3))
 
     def codes_of(self, words: list[str] | pa.StringArray) -> np.ndarray:
-        """The code of each word, new words being computed first."""
+        """The code of each word, new words being computed first. Codes hold until the next call."""
         if isinstance(words, pa.Array):
             coded = words.dictionary_encode()
             return self.codes_of(coded.dictionary.to_pylist())[np.asarray(coded.indices)]
-        codes = np.fromiter(map(self.codes.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(codes < 0)
-        if len(new):
-            missing = {words[i] for i in new.tolist()}
-            if len(self.codes) + len(missing) > self.limit and self.codes:
-                self._clear()
-                new, missing = np.arange(len(words)), set(words)
+        codes = self._known(words)
+        missing = {words[i] for i in np.flatnonzero(codes < 0).tolist()}
+        if missing:
+            if len(self.codes) + len(missing) > self.limit:
+                self._forget()
+                codes = self._known(words)
+                missing = {words[i] for i in np.flatnonzero(codes < 0).tolist()}
             self._add(list(missing))
+            new = np.flatnonzero(codes < 0)
             codes[new] = np.fromiter((self.codes[words[i]] for i in new.tolist()), np.int64, len(new))
+        self.calls[np.unique(codes)] += 1
         return codes
 
+    def _known(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.codes.get, words, repeat(-1)), np.int64, len(words))
+
+    def _forget(self) -> None:
+        often = np.argsort(-self.calls, kind="stable")[:self.limit // 2]
+        often = np.sort(often[self.calls[often] > 1])
+        words = list(self.codes)
+        self.codes = {words[i]: n for n, i in enumerate(often.tolist())}
+        self.values, self.lengths = self.expand(often)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.calls = np.ones(len(often), np.int64)
+
     def _add(self, words: list[str]) -> None:
         values, lengths = self.compute(words)
-        known = len(self.codes)
-        self.codes.update(zip(words, range(known, known + len(words))))
-        if self.used + len(values) > len(self.values):
-            grown = np.zeros(2 * (self.used + len(values)), np.int32)
-            grown[:self.used] = self.values[:self.used]
-            self.values = grown
-        self.values[self.used:self.used + len(values)] = values
-        if known + len(words) > len(self.starts):
-            room = 2 * (known + len(words)) - len(self.starts)
-            self.starts = np.concatenate([self.starts, np.zeros(room, np.int64)])
-            self.lengths = np.concatenate([self.lengths, np.zeros(room, np.int64)])
         lengths = np.asarray(lengths, np.int64)
-        self.starts[known:known + len(words)] = self.used + np.cumsum(lengths) - lengths
-        self.lengths[known:known + len(words)] = lengths
-        self.used += len(values)
+        self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words))))
+        self.starts = np.concatenate([self.starts, len(self.values) + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.values = np.concatenate([self.values, np.asarray(values, np.int32)])
+        self.calls = np.concatenate([self.calls, np.zeros(len(words), np.int64)])
 
     def expand(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The values of the coded words one after another, and the number of values of each."""

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edaphic.llm import byte_bpe, language, packing, quality, simhash, token_counts, toxicity, vectors
+from edaphic.llm import byte_bpe, fluency, language, packing, quality, simhash, token_counts, toxicity, vectors
 from edaphic.session import checkpoint_root
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -100,3 +100,8 @@ def packed(docs: DataFrame) -> DataFrame:
 def link_near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each embedding its near duplicates' number and the least id that they reach."""
     return vectors.near_vectors(_table(spark, base_dir, "embeddings"))
+
+
+def score_fluency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's score under a language model of all other documents."""
+    return fluency.score_fluency(_table(spark, base_dir, "documents"))
