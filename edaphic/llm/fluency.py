@@ -18,6 +18,7 @@ Columns other than the id and the text are not read.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -30,6 +31,7 @@ FREQUENT = 200_000
 START, OTHER, FIRST_WORD = 0, 1, 2
 AROUND = ".,;:!?\"'()[]{}<>|*#$%&"
 PAIR_BITS = 20
+WORD_MASK = (1 << PAIR_BITS) - 1
 
 
 def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
@@ -87,8 +89,10 @@ def score_fluency(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     common = counts.filter(F.col("n") * FREQUENT >= total).orderBy("pair").collect()  # at most FREQUENT rows
     starts = counts.filter(F.col("pair") < 1 << PAIR_BITS).agg(F.sum("n")).first()[0] or 0
     per_word = np.array([starts, total - sum(r["n"] for r in frequent), *(r["n"] for r in frequent)], float)
+    log_count = np.log(np.maximum(per_word, 1))
+    backoff = float(np.log(BACKOFF) - np.log(max(total, 1)))
     tables = spark.sparkContext.broadcast((
-        np.log(np.maximum(per_word, 1)), np.array([r["pair"] for r in common] + [2**62]),
+        log_count, np.array([r["pair"] for r in common] + [2**62]),
         np.array([r["n"] for r in common] + [0])))
 
     def run(batches):
@@ -97,31 +101,35 @@ def score_fluency(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             pair, text = _pairs(texts, ids.value)
             key, n = np.unique(text << 2 * PAIR_BITS | pair, return_counts=True)
             text, pair = key >> 2 * PAIR_BITS, key & ((1 << 2 * PAIR_BITS) - 1)
-            context = log_count[pair >> PAIR_BITS]
-            backoff = np.log(BACKOFF) + log_count[pair & ((1 << PAIR_BITS) - 1)] - np.log(max(total, 1))
             at = np.searchsorted(common_pair, pair)
             known = common_pair[at] == pair
             others = np.where(known, common_n[at] - n, 0)
-            score = n * np.where(others > 0, np.log(np.maximum(others, 1)) - context, backoff)
+            score = n * np.where(others > 0, np.log(np.maximum(others, 1)) - log_count[pair >> PAIR_BITS],
+                                 log_count[pair & WORD_MASK] + backoff)
             summed = np.bincount(text[known], weights=score[known], minlength=len(texts))
             n_words = np.bincount(text, weights=n, minlength=len(texts)).astype(np.int64)
             # One row per text with what was found here, under a key that no pair has, and one row for
             # each pair that has to be joined.
             rest, every = ~known, np.arange(len(texts))
-            column = lambda own, joined, kind: pa.array(np.concatenate([own, joined[rest]]).astype(kind))
-            nothing = np.zeros(len(texts))
+            column = lambda own, joined, kind: pa.array(np.concatenate([own, joined]).astype(kind))
+            nothing = np.zeros(rest.sum())
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(pa.array(np.concatenate([every, text[rest]]))),
-                 column(-1 - every, pair, np.int64), column(n_words, np.zeros(len(n)), np.int64),
-                 column(nothing, n, np.int64), column(nothing, context, float), column(summed, n * backoff, float)],
-                ["id", "pair", "n_words", "n", "context", "score"])
+                 column(-1 - every, pair[rest], np.int64), column(n_words, n[rest], np.int64),
+                 column(summed, nothing, float)], ["id", "pair", "n", "score"])
 
     kind = source.schema["id"].dataType.simpleString()
-    exploded = source.mapInArrow(
-        run, f"id {kind}, pair bigint, n_words bigint, n bigint, context double, score double")
+    exploded = source.mapInArrow(run, f"id {kind}, pair bigint, n bigint, score double")
+    logs = spark.createDataFrame(pd.DataFrame({"word": range(len(per_word)), "log_count": log_count}))
+    before = F.broadcast(logs.select(F.col("word").alias("before"), F.col("log_count").alias("log_before")))
+    own = F.broadcast(logs.select(F.col("word").alias("own"), F.col("log_count").alias("log_own")))
+    joined = (exploded.join(counts.withColumnRenamed("n", "total"), "pair", "left")
+              .join(before, F.shiftright("pair", PAIR_BITS) == F.col("before"), "left")
+              .join(own, (F.col("pair") >= 0) & (F.col("pair").bitwiseAND(F.lit(WORD_MASK)) == F.col("own")), "left"))
     others = F.col("total") - F.col("n")
-    found = F.when((F.col("n") > 0) & (others > 0), F.col("n") * (F.log(others) - F.col("context")))
-    joined = exploded.join(counts.withColumnRenamed("n", "total"), "pair", "left")
+    found = F.col("n") * F.when(others > 0, F.log(others) - F.col("log_before")).otherwise(F.col("log_own") + backoff)
+    is_pair = F.col("pair") >= 0
     return (joined.groupBy(F.col("id").alias(id_col))
-            .agg(F.sum("n_words").alias("n_words"), F.sum(F.coalesce(found, "score")).alias("log_score"))
+            .agg(F.sum(F.when(is_pair, 0).otherwise(F.col("n"))).alias("n_words"),
+                 F.sum(F.when(is_pair, found).otherwise(F.col("score"))).alias("log_score"))
             .withColumn("mean_log_score", F.col("log_score") / F.nullif("n_words", F.lit(0))))
