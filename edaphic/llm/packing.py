@@ -15,12 +15,15 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,6 +34,10 @@ CAPACITY = 4096
 END_ID = 2
 GROUP_ROWS = 200_000
 RANK_BITS = 44
+#: In words of Latin-1 characters without an apostrophe or a special token, runs of letters and what
+#: stands between them are encoded independently, whatever their case.
+SIMPLE = re.compile(r"[^'<\u0100-\U0010ffff]*")
+RUNS = regex.compile(r"\p{L}+|\P{L}+")
 
 
 @lru_cache(maxsize=1)
@@ -43,9 +50,16 @@ def _word_table(path: str) -> WordTable:
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for row in ids for i in row), np.int32, int(counts.sum())), counts
+        return np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum())), counts
 
-    return WordTable(encode)
+    runs = WordTable(encode)
+
+    def encode_by_run(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        cut = [RUNS.findall(w.lower()) if SIMPLE.fullmatch(w) else [w] for w in words]
+        ids, lengths = runs.expand(runs.codes_of(list(chain.from_iterable(cut))))
+        return ids, totals(lengths, np.fromiter(map(len, cut), np.int64, len(cut)))
+
+    return WordTable(encode_by_run)
 
 
 def _piece_table(texts: pa.StringArray, table: WordTable, capacity: int, end_id: int) -> dict[str, np.ndarray]:

@@ -26,11 +26,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edaphic.llm.batches import WordTable, list_column, list_counts, text_slices, totals
-from edaphic.llm.byte_bpe import SHORT, ByteBpe, has_space_run, load_bpe
+from edaphic.llm.byte_bpe import ByteBpe, has_space_run, load_bpe
 
-#: Entries of the tables that speed up repeated work; a full table is emptied.
+#: Pairs of tokens whose fit is remembered; a full table is emptied.
 PAIRS_KEPT = 1_000_000
-PREFIXES_KEPT = 600_000
 
 
 class PrefixCounter:
@@ -45,7 +44,7 @@ class PrefixCounter:
         self.left, self.right = bpe.left.tolist(), bpe.right.tolist()
         self.follows: dict[int, bool] = {}
         self.edges: dict[tuple[int, bool], list[tuple[int, int]]] = {}
-        self.solved: dict[bytes, tuple[int, int]] = {}
+        self.table = WordTable(self.solve)
         _, parts = bpe.encode_bytes(list(self.id_of), {})
         #: Tokens whose own bytes are encoded as that one token.
         self.whole = {i for i, n in zip(self.id_of.values(), parts.tolist()) if n == 1}
@@ -75,47 +74,49 @@ class PrefixCounter:
                     return False
         return True
 
-    def _last_token(self, word: bytes, end: int, last: list[int]) -> tuple[int, int]:
-        """The token that ends the prefix of ``end`` bytes, and where it starts."""
-        id_of, follows, size = self.id_of, self.follows, self.bpe.size
-        for start in range(max(0, end - self.longest), end):
-            token = id_of.get(word[start:end])
-            if token is None:
-                continue
-            if start == 0:
-                if token in self.whole:
-                    return token, 0
-                continue
-            key = last[start] * size + token
-            fits = follows.get(key)
-            if fits is None:
-                if len(follows) >= PAIRS_KEPT:
-                    follows.clear()
-                fits = follows[key] = self.can_follow(last[start], token)
-            if fits:
-                return token, start
-        raise ValueError(f"the vocabulary lacks a byte of {word[:end]!r}")
+    def solve(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Counts after each character of texts within which all merges are allowed, one text after
+        another, and their lengths. In sorted order a text begins like the one before it, whose prefixes
+        needn't be solved again."""
+        words = [p.encode() for p in pretokens]
+        id_of, whole, follows, size, longest = self.id_of, self.whole, self.follows, self.bpe.size, self.longest
+        counts: list[list[int]] = [[]] * len(words)
+        before, last, count = b"", [-1], [0]
+        for i in sorted(range(len(words)), key=words.__getitem__):
+            word = words[i]
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
+            last, count, before = last[:shared + 1], count[:shared + 1], word
+            for end in range(shared + 1, len(word) + 1):
+                for start in range(end - longest if end > longest else 0, end):
+                    token = id_of.get(word[start:end])
+                    if token is None:
+                        continue
+                    if start:
+                        key = last[start] * size + token
+                        fits = follows.get(key)
+                        if fits is None:
+                            if len(follows) >= PAIRS_KEPT:
+                                follows.clear()
+                            fits = follows[key] = self.can_follow(last[start], token)
+                    else:
+                        fits = token in whole
+                    if fits:
+                        last.append(token)
+                        count.append(count[start] + 1)
+                        break
+            if len(word) == len(pretokens[i]):
+                counts[i] = count[1:]
+            else:
+                counts[i] = [count[e] for e in accumulate(len(c.encode()) for c in pretokens[i])]
+        return (np.fromiter(chain.from_iterable(counts), np.int32),
+                np.fromiter(map(len, counts), np.int64, len(counts)))
 
     def pretoken_counts(self, text: str) -> list[int]:
-        """Counts after each character of a text within which all merges are allowed."""
-        word = text.encode()
-        last, count = [-1], [0]
-        if len(self.solved) >= PREFIXES_KEPT:
-            self.solved.clear()
-        short = len(word) <= SHORT
-        for end in range(1, len(word) + 1):
-            known = self.solved.get(word[:end]) if short else None
-            if known is None:
-                token, start = self._last_token(word, end, last)
-                known = token, count[start] + 1
-                if short:
-                    self.solved[word[:end]] = known
-            last.append(known[0])
-            count.append(known[1])
-        if len(word) == len(text):
-            return count[1:]
-        ends = accumulate(len(c.encode()) for c in text)
-        return [count[e] for e in ends]
+        return self.solve([text])[0].tolist()
 
     def text_counts(self, pretokens: list[str]) -> list[int]:
         """Counts after each character of consecutive pretokens.
@@ -145,9 +146,31 @@ class PrefixCounter:
         return len(self.bpe.encode_words([text])[0])
 
     def word_counts(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        counts = [self.text_counts(c) for c in self.bpe.cut_words(words)]
-        flat = np.fromiter(chain.from_iterable(counts), np.int32)
-        return flat, np.fromiter(map(len, counts), np.int64, len(counts))
+        """As ``solve``, for words without white space in a row."""
+        cut = self.bpe.cut_words(words)
+        special = self.bpe.special
+        odd = {i: self.text_counts(cut[i]) for i, w in enumerate(words)
+               if "'" in w or ("<" in w and not special.keys().isdisjoint(cut[i]))}
+        per_word = np.array([0 if i in odd else len(c) for i, c in enumerate(cut)], np.int64)
+        values, lengths = self.table.expand(self.table.codes_of(
+            [p for i, c in enumerate(cut) if i not in odd for p in c] if odd else list(chain.from_iterable(cut))))
+        values += np.repeat(tokens_before(values, lengths, per_word), lengths)
+        sizes = totals(lengths, per_word)
+        if odd:
+            parts = np.split(values, np.cumsum(sizes)[:-1])
+            for i, counts in odd.items():
+                parts[i], sizes[i] = np.array(counts, np.int32), len(counts)
+            values = np.concatenate(parts)
+        return values, sizes
+
+
+def tokens_before(values: np.ndarray, lengths: np.ndarray, per_group: np.ndarray) -> np.ndarray:
+    """For each of consecutive words with their prefix counts, the tokens of the words before it in its
+    group."""
+    tokens = np.where(lengths > 0, np.append(values, 0)[np.cumsum(lengths) - 1], 0)
+    before = np.cumsum(tokens) - tokens
+    first = np.append(before, 0)[np.cumsum(per_group) - per_group]
+    return (before - np.repeat(first, per_group)).astype(np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -166,11 +189,7 @@ def prefix_counts(texts: pa.StringArray, counter: PrefixCounter, table: WordTabl
     words = counter.bpe.words(texts.filter(pa.array(~runs)))
     per_text = list_counts(words)
     values, lengths = table.expand(table.codes_of(words.flatten()))
-    ends = np.cumsum(lengths)
-    tokens = np.where(lengths > 0, np.append(values, 0)[ends - 1], 0)
-    before = np.cumsum(tokens) - tokens
-    first = np.append(before, 0)[np.cumsum(per_text) - per_text]
-    values += np.repeat(before - np.repeat(first, per_text), lengths).astype(np.int32)
+    values += np.repeat(tokens_before(values, lengths, per_text), lengths)
     sizes = np.empty(len(runs), np.int64)
     sizes[~runs] = totals(lengths, per_text)
     sizes[runs] = list(map(len, single))
