@@ -7,10 +7,9 @@ may share an anchor with an earlier one and are then searched below it.
 Plan shape, chosen for sheets of any size and for one sheet that holds a large share of all rows:
 
 * Anchor candidates come from one equi-join of (delivery_id, first_col, lab cell) against the layout's
-  anchors; the sheet side carries only the lab cells at the few distinct ``first_col`` positions.
-* The chained search "first anchor at or below the previous block's end" is a monotone fixpoint over
-  the small candidate table: each pass joins blocks with their predecessor on (delivery_id, ordinal)
-  and takes the least candidate at or after the start; passes repeat until no anchor moves.
+  anchors; the sheet side carries only the lab cells at the delivery's own ``first_col``.
+* The chained search "first anchor at or below the previous block's end" follows steps from candidate to
+  candidate, twice as many with every pass.
 * Rows are assigned to blocks with a bucketed range join on (delivery_id, row_idx div BUCKET_ROWS),
   so no task ever receives a whole sheet.
 """
@@ -24,8 +23,6 @@ from edaphic.functions.ids import cell_at, harmonize_suffix, lab_number
 
 BUCKET_ROWS = 64
 ID_RANGE = "id_range"
-MAX_FIXPOINT_PASSES = 10_000
-CUT_EVERY = 8
 
 
 def block_layouts(sheet_layouts: DataFrame, current: DataFrame) -> DataFrame:
@@ -56,80 +53,59 @@ def last_rows(current: DataFrame) -> DataFrame:
     return current.groupBy("delivery_id").agg(F.max("row_idx").alias("last_row"))
 
 
-def _first_columns(layouts: DataFrame) -> list[int]:
-    # first_col is a small cell position, so its distinct values are few whatever the data size.
-    return sorted(r[0] for r in layouts.select("first_col").distinct().collect() if r[0] is not None)
-
-
-def lab_cells(current: DataFrame, first_cols: list[int]) -> DataFrame:
-    """delivery_id, row_idx, first_col, lab_cell for every non-null cell at one of ``first_cols``."""
-    if not first_cols:
-        return current.select("delivery_id", "row_idx", F.lit(None).cast("int").alias("first_col"),
-                              F.lit(None).cast("string").alias("lab_cell")).limit(0)
-    pairs = F.array(*[F.struct(F.lit(c).alias("first_col"),
-                               cell_at(F.col("cells"), F.lit(c)).alias("lab_cell"))
-                      for c in first_cols])
-    return (current.select("delivery_id", "row_idx", F.inline(pairs))
-            .filter(F.col("lab_cell").isNotNull()))
-
-
 def anchor_candidates(current: DataFrame, layouts: DataFrame) -> DataFrame:
     """delivery_id, block_no, row_idx of every row whose lab cell equals the block's anchor exactly."""
-    cells = lab_cells(current, _first_columns(layouts))
-    keys = layouts.select("delivery_id", "block_no", "first_col",
-                          F.col("anchor_lab_id").alias("lab_cell"))
-    return cells.join(keys, ["delivery_id", "first_col", "lab_cell"]).select(
-        "delivery_id", "block_no", "row_idx")
-
-
-def _chain_pass(blocks: DataFrame, cands: DataFrame, state: DataFrame) -> DataFrame:
-    prev = state.select("delivery_id", (F.col("block_ord") + 1).alias("block_ord"),
-                        (F.col("anchor_row") + F.col("n_rows")).alias("start"))
-    with_start = blocks.join(prev, ["delivery_id", "block_ord"], "left").withColumn(
-        "start", F.when(F.col("block_ord") == 1, F.lit(0)).otherwise(F.col("start")))
-    found = (with_start.join(cands, ["delivery_id", "block_no"], "left")
-             .groupBy("delivery_id", "block_no", "block_ord", "n_rows")
-             .agg(F.min(F.when(F.col("row_idx") >= F.col("start"), F.col("row_idx")))
-                  .alias("anchor_row")))
-    first_missing = (found.filter(F.col("anchor_row").isNull())
-                     .groupBy("delivery_id").agg(F.min("block_ord").alias("missing_from")))
-    return (found.join(first_missing, "delivery_id", "left")
-            .withColumn("anchor_row",
-                        F.when(F.col("missing_from").isNull()
-                               | (F.col("block_ord") < F.col("missing_from")), F.col("anchor_row")))
-            .drop("missing_from"))
+    keys = layouts.select("delivery_id", "block_no", "first_col", "anchor_lab_id")
+    columns = keys.select("delivery_id", "first_col").distinct()
+    cells = (current.select("delivery_id", "row_idx", "cells").join(columns, "delivery_id")
+             .select("delivery_id", "row_idx", "first_col", cell_at(F.col("cells"), F.col("first_col")).alias("anchor_lab_id"))
+             .filter(F.col("anchor_lab_id").isNotNull()))
+    return cells.join(keys, ["delivery_id", "first_col", "anchor_lab_id"]).select("delivery_id", "block_no", "row_idx")
+
+
+def _next_candidates(nodes: DataFrame) -> DataFrame:
+    """For each candidate the one that the next block takes if this block starts here: the least
+    candidate of that block at or below this block's end."""
+    asks = nodes.select("delivery_id", (F.col("block_ord") + 1).alias("block_ord"),
+                        (F.col("row_idx") + F.col("n_rows")).alias("pos"), F.col("row_idx").alias("from_row"),
+                        F.lit(None).cast("int").alias("found")).filter("pos is not null")
+    have = nodes.select("delivery_id", "block_ord", F.col("row_idx").alias("pos"),
+                        F.lit(None).cast("int").alias("from_row"), F.col("row_idx").alias("found"))
+    below = (Window.partitionBy("delivery_id", "block_ord").orderBy("pos")
+             .rangeBetween(Window.currentRow, Window.unboundedFollowing))
+    return (asks.unionByName(have).withColumn("to_row", F.min("found").over(below))
+            .filter("from_row is not null and to_row is not null")
+            .select("delivery_id", (F.col("block_ord") - 1).alias("block_ord"), F.col("from_row").alias("row_idx"),
+                    F.col("block_ord").alias("to_ord"), "to_row"))
 
 
 def locate_chained(blocks: DataFrame, cands: DataFrame) -> DataFrame:
     """Anchors of non-id_range blocks: the least candidate at or after the previous block's end.
 
-    ``blocks`` has delivery_id, block_no, block_ord, n_rows. Starting from the lower bound "least
-    candidate anywhere", each pass can only move anchors down the sheet (or lose them), so repeating
-    it reaches the sequential answer; it stops when a pass changes nothing. The pass states are one
-    row per block: they are persisted between passes, and every CUT_EVERY passes checkpointed to the
-    session's checkpoint folder so lineage stays short however many passes a sheet needs.
+    ``blocks`` has delivery_id, block_no, block_ord, n_rows. Every candidate knows which one the next
+    block would take after it. From the first block's anchor these steps are followed for one block, then
+    for two more, four more and so on, as each pass joins the steps with themselves; the number of passes
+    grows with the logarithm of the longest chain of blocks.
     """
-    blocks = blocks.select("delivery_id", "block_no", "block_ord", "n_rows").persist()
-    cands = cands.join(blocks.select("delivery_id", "block_no"), ["delivery_id", "block_no"],
-                       "left_semi").checkpoint(eager=True)
-    lowest = cands.groupBy("delivery_id", "block_no").agg(F.min("row_idx").alias("anchor_row"))
-    state = blocks.join(lowest, ["delivery_id", "block_no"], "left").persist()
-    kept = [blocks, state]
-    for n in range(1, MAX_FIXPOINT_PASSES + 1):
-        nxt = _chain_pass(blocks, cands, state)
-        nxt = nxt.checkpoint(eager=True) if n % CUT_EVERY == 0 else nxt.persist()
-        kept.append(nxt)
-        moved = (nxt.alias("n").join(state.alias("o"), ["delivery_id", "block_no"])
-                 .filter(~F.col("n.anchor_row").eqNullSafe(F.col("o.anchor_row"))).count())
-        state = nxt
-        if moved == 0:
+    blocks = blocks.select("delivery_id", "block_no", "block_ord", "n_rows").checkpoint(eager=True)
+    nodes = cands.join(blocks, ["delivery_id", "block_no"]).select(
+        "delivery_id", "block_ord", "row_idx", "n_rows").checkpoint(eager=True)
+    place = ["delivery_id", "block_ord", "row_idx"]
+    found = (nodes.filter(F.col("block_ord") == 1).groupBy("delivery_id", "block_ord")
+             .agg(F.min("row_idx").alias("row_idx")).checkpoint(eager=True))
+    steps = _next_candidates(nodes).checkpoint(eager=True)
+    while True:
+        further = found.join(steps, place).select(
+            "delivery_id", F.col("to_ord").alias("block_ord"), F.col("to_row").alias("row_idx")).checkpoint(eager=True)
+        if further.isEmpty():
             break
-    located = state.select("delivery_id", "block_no", "anchor_row",
-                           (F.col("anchor_row") + F.col("n_rows") - 1).alias("end_row")
-                           ).checkpoint(eager=True)
-    for df in kept:
-        df.unpersist()
-    return located
+        found = found.unionByName(further).checkpoint(eager=True)
+        following = steps.select("delivery_id", F.col("block_ord").alias("to_ord"), F.col("row_idx").alias("to_row"),
+                                 F.col("to_ord").alias("far_ord"), F.col("to_row").alias("far_row"))
+        steps = steps.join(following, ["delivery_id", "to_ord", "to_row"]).select(
+            *place, F.col("far_ord").alias("to_ord"), F.col("far_row").alias("to_row")).checkpoint(eager=True)
+    return (blocks.join(found.withColumnRenamed("row_idx", "anchor_row"), ["delivery_id", "block_ord"], "left")
+            .select("delivery_id", "block_no", "anchor_row", (F.col("anchor_row") + F.col("n_rows") - 1).alias("end_row")))
 
 
 def locate_id_range(blocks: DataFrame, cands: DataFrame, lasts: DataFrame) -> DataFrame:

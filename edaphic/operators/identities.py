@@ -1,9 +1,7 @@
 """Connected components of lab IDs and sample IDs.
 
-Nodes are lab IDs and sample IDs (two kinds, exact text); each roster pair is an edge. Every node's
-label starts as its own text and repeatedly becomes the least label among itself and its neighbours;
-when no label changes, each component is labelled by its least node text. Each pass is two joins and
-two partial aggregates over the edge table; state is checkpointed between passes.
+Nodes are lab IDs and sample IDs (two kinds, exact text); each roster pair is an edge. A component is
+labelled by its least node text.
 """
 
 from __future__ import annotations
@@ -11,37 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PASSES = 10_000
-
-
-def _spread(edges: DataFrame, labels: DataFrame, src: str, dst: str) -> DataFrame:
-    """New labels of ``dst`` nodes: least of their own label and their ``src`` neighbours' labels."""
-    via = (edges.join(labels.select(F.col("node").alias(src), F.col("label").alias("n_label")), src)
-           .groupBy(dst).agg(F.min("n_label").alias("n_label")))
-    return via.select(F.col(dst).alias("node"), F.col("n_label").alias("label"))
+from edaphic.operators.components import component_labels
 
 
 def sample_identity_groups(roster: DataFrame) -> DataFrame:
     """node, node_kind ('lab' or 'sample'), group_id for every node of the roster graph."""
-    edges = roster.select("lab_id", "sample_id").filter(
-        F.col("lab_id").isNotNull() & F.col("sample_id").isNotNull()).distinct().checkpoint(eager=True)
-    labs = edges.select(F.col("lab_id").alias("node")).distinct().withColumn("label", F.col("node"))
-    samples = edges.select(F.col("sample_id").alias("node")).distinct().withColumn("label",
-                                                                                  F.col("node"))
-    labs, samples = labs.checkpoint(eager=True), samples.checkpoint(eager=True)
-    for _ in range(MAX_PASSES):
-        s_new = (samples.unionByName(_spread(edges, labs, "lab_id", "sample_id"))
-                 .groupBy("node").agg(F.min("label").alias("label")))
-        l_new = (labs.unionByName(_spread(edges, s_new, "sample_id", "lab_id"))
-                 .groupBy("node").agg(F.min("label").alias("label")))
-        s_new, l_new = s_new.checkpoint(eager=True), l_new.checkpoint(eager=True)
-        changed = 0
-        for new, old in ((s_new, samples), (l_new, labs)):
-            changed += (new.alias("n").join(old.alias("o"), "node")
-                        .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        samples, labs = s_new, l_new
-        if changed == 0:
-            break
-    return (labs.select("node", F.lit("lab").alias("node_kind"), F.col("label").alias("group_id"))
-            .unionByName(samples.select("node", F.lit("sample").alias("node_kind"),
-                                        F.col("label").alias("group_id"))))
+    def node(column: str, kind: str):
+        return F.struct(F.col(column).alias("node"), F.lit(kind).alias("node_kind"))
+
+    edges = roster.filter(F.col("lab_id").isNotNull() & F.col("sample_id").isNotNull()).select(
+        node("lab_id", "lab").alias("a"), node("sample_id", "sample").alias("b"))
+    return component_labels(edges).select("node.node", "node.node_kind", F.col("component.node").alias("group_id"))

@@ -15,7 +15,6 @@ from edaphic.sources.master import dedupe
 
 QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 QUANTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.01
 OUTLIER_SCORE = 5.0
 
 
@@ -40,11 +39,12 @@ def parameter_value_quantiles(master: DataFrame) -> DataFrame:
                       *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def distinct_samples_approx(master: DataFrame) -> DataFrame:
+def distinct_samples(master: DataFrame) -> DataFrame:
+    """Sampled events per site and year, exactly: a site has few events, so a sketch would save nothing."""
     rows = master.filter(F.col("YearSampled").isNotNull())
     event = F.when(F.col("EventName") != "TBD", F.col("EventName"))
-    return rows.groupBy("SiteName", "YearSampled").agg(
-        F.approx_count_distinct(event, DISTINCT_RSD).alias("events"))
+    events = rows.select("SiteName", "YearSampled", event.alias("event")).distinct()
+    return events.groupBy("SiteName", "YearSampled").agg(F.count("event").alias("events"))
 
 
 def lower_median(counts: DataFrame, key: str, value: str, weight: str = "cnt") -> DataFrame:

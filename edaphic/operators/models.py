@@ -99,12 +99,12 @@ def trigrams(key):
                        lambda i: F.substring(padded, i, F.lit(3)))
 
 
-def suggest_crosswalk(sheet_layouts: DataFrame, crosswalk: DataFrame, top_k: int = 3) -> DataFrame:
+def suggest_crosswalk(sheet_layouts: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """For each declared parameter name the crosswalk lacks, its closest known native names.
 
     Similarity is the Jaccard index of character-trigram sets of the normalized names; candidates meet
     only through shared trigrams (an inverted-index join). Output: ParameterRaw, rank,
-    ParameterNative, ParameterDataset, UnitDataset, similarity (top ``top_k`` per name, a report).
+    ParameterNative, ParameterDataset, UnitDataset, similarity; names that are equally close all appear.
     """
     declared = (sheet_layouts.select(F.explode("param_names").alias("ParameterRaw")).distinct())
     unknown = declared.join(crosswalk.select(F.col("ParameterNative").alias("ParameterRaw")),
@@ -123,15 +123,16 @@ def suggest_crosswalk(sheet_layouts: DataFrame, crosswalk: DataFrame, top_k: int
     scored = (shared.join(u_sizes, "ParameterRaw").join(k_sizes, "ParameterNative")
               .withColumn("similarity",
                           F.col("shared") / (F.col("u_n") + F.col("k_n") - F.col("shared"))))
-    best = Window.partitionBy("ParameterRaw").orderBy(F.col("similarity").desc(), "ParameterNative")
-    ranked = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top_k)
+    best = Window.partitionBy("ParameterRaw").orderBy(F.col("similarity").desc())
+    ranked = scored.withColumn("rank", F.rank().over(best)).filter(F.col("rank") == 1)
     return (ranked.join(known, "ParameterNative")
             .select("ParameterRaw", "rank", "ParameterNative", "ParameterDataset", "UnitDataset",
                     F.round("similarity", 4).alias("similarity")))
 
 
 ANOMALY_SCORE = 6.0
-MIN_SITE_READINGS = 5
+#: A site's own readings count as much as those of all sites once it has this many.
+PRIOR_READINGS = 5
 MAD_SCALE = 1.4826
 
 
@@ -155,19 +156,22 @@ def reading_profiles(master: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def score_readings(new_rows: DataFrame, master: DataFrame, threshold: float = ANOMALY_SCORE
                    ) -> DataFrame:
-    """Robust z-score of each new numeric reading against its site's (or parameter's) history."""
+    """Robust z-score of each new numeric reading against its site's history, pooled with that of the
+    parameter at all sites; the more readings a site has, the more its own history counts."""
     site, overall = reading_profiles(master)
     rows = numeric_rows(new_rows)
     joined = (rows.join(site, ["SiteName", "ParameterDataset"], "left")
               .join(overall, "ParameterDataset", "left"))
-    use_site = F.coalesce(F.col("n"), F.lit(0)) >= MIN_SITE_READINGS
-    median = F.when(use_site, F.col("median")).otherwise(F.col("p_median"))
-    mad = F.when(use_site, F.col("mad")).otherwise(F.col("p_mad"))
+    own = F.coalesce(F.col("n"), F.lit(0)) / (F.coalesce(F.col("n"), F.lit(0)) + PRIOR_READINGS)
+
+    def pooled(site_value: str, parameter_value: str):
+        return own * F.coalesce(site_value, F.lit(0.0)) + (1 - own) * F.col(parameter_value)
+
+    median, mad = pooled("median", "p_median"), pooled("mad", "p_mad")
     spread = F.greatest(mad * MAD_SCALE, F.lit(1e-9))
     score = F.abs(F.col("Min") - median) / spread
     return joined.select(
         "delivery_id", "block_no", "row_idx", "col_idx", "SiteName", "ParameterDataset", "Min",
         median.alias("expected_median"), mad.alias("expected_mad"),
-        F.when(use_site, F.lit("site")).when(F.col("p_median").isNotNull(), F.lit("parameter"))
-        .alias("profile"),
+        own.alias("site_weight"),
         score.alias("score"), F.coalesce(score > threshold, F.lit(False)).alias("implausible"))

@@ -14,7 +14,6 @@ from edaphic.functions import values as V
 from edaphic.operators.blocks import ID_RANGE
 
 READING_KEY = ("delivery_id", "block_no", "row_idx", "col_idx")
-CROSSWALK_BROADCAST_ROWS = 100_000
 
 
 def unpivot(extracted: DataFrame) -> DataFrame:
@@ -42,11 +41,9 @@ def parameter_counts(readings: DataFrame) -> DataFrame:
 
 
 def crosswalk_labels(crosswalk: DataFrame) -> DataFrame:
-    """The crosswalk as a join side, broadcast only when its row count is within a fixed bound."""
-    side = crosswalk.select(F.col("ParameterNative").alias("ParameterRaw"),
-                            F.col("UnitNative").alias("UnitRaw"), "ParameterDataset", "UnitDataset")
-    rows = crosswalk.limit(CROSSWALK_BROADCAST_ROWS + 1).count()
-    return F.broadcast(side) if rows <= CROSSWALK_BROADCAST_ROWS else side
+    """The crosswalk as a join side, which Spark broadcasts if its size allows."""
+    return crosswalk.select(F.col("ParameterNative").alias("ParameterRaw"), F.col("UnitNative").alias("UnitRaw"),
+                            "ParameterDataset", "UnitDataset")
 
 
 def attach_crosswalk(readings: DataFrame, labels: DataFrame) -> DataFrame:

@@ -16,12 +16,12 @@ from edaphic.operators import master_stats as ST
 from edaphic.operators import models as MD
 from edaphic.operators import readings as RD
 from edaphic.operators import samples as SM
-from edaphic.plans.load import ID_RANGE, REVIEWED, THREE_BLOCK, TWO_BLOCK, SoilLoad, first_error_report
+from edaphic.plans.load import ID_RANGE, LOAD_STYLES, REVIEWED, THREE_BLOCK, TWO_BLOCK, SoilLoad, first_error_report
 from edaphic.session import run_folder
 from edaphic.streaming import loads as SL
 from edaphic.sources import master as MS
 from edaphic.sources import sheets as SH
-from edaphic.sources.tables import MASTER_ROWS, SoilTables
+from edaphic.sources.tables import SOIL_DATASET, SoilTables
 
 
 def _load(spark: SparkSession, base_dir: str) -> SoilLoad:
@@ -245,38 +245,43 @@ def delivery_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # -- whole loads ------------------------------------------------------------------------------------
-def _run_load(spark: SparkSession, load: SoilLoad, rows: DataFrame, label: str,
-              styles, with_rejects: bool = True, with_first_errors: bool = False) -> DataFrame:
-    """Write violations, rejects, the audit and the accepted rows; return the rows as written."""
-    out = run_folder(spark, label)
+def _write_load(load: SoilLoad, considered: DataFrame, out: str, styles) -> None:
+    """Write what a load reports beside its rows: violations, rejects, first errors and the audit."""
     in_scope = load.styles.filter(F.col("layout_style").isin(*styles)).select("delivery_id")
-    load.violations.join(in_scope, "delivery_id", "left_semi").write.mode("overwrite").parquet(
-        f"{out}/violations")
-    if with_rejects:
-        load.rejects().join(in_scope, "delivery_id", "left_semi").write.mode("overwrite").parquet(
-            f"{out}/rejects")
-    if with_first_errors:
-        first_error_report(load, [ID_RANGE]).write.mode("overwrite").parquet(f"{out}/first_errors")
-    load.audit_records().join(in_scope, "delivery_id", "left_semi").write.mode("append").parquet(
-        f"{out}/load_audit")
-    MS.write_master(MS.with_result_ids(rows, 0), f"{out}/master")
-    return MS.read_master(spark, f"{out}/master").select(*MASTER_ROWS.fieldNames())
+    load.violations.join(in_scope, "delivery_id", "left_semi").write.parquet(f"{out}/violations")
+    rejected = considered.filter(F.col("outcome") == "rejected").select(
+        "delivery_id", "block_no", "row_idx", "col_idx", "ParameterRaw", "Value", "raw_value", "reject_reason",
+        "delivery_style")
+    stops = F.col("delivery_style") == ID_RANGE
+    rejected.filter(~stops).drop("delivery_style").write.parquet(f"{out}/rejects")
+    (rejected.filter(stops).drop("delivery_style").dropDuplicates(["delivery_id", "block_no"])
+     .write.parquet(f"{out}/first_errors"))
+    load.load_audit(considered).write.parquet(f"{out}/load_audit")
+
+
+def _run_load(spark: SparkSession, load: SoilLoad, label: str, styles=LOAD_STYLES,
+              master_path: str | None = None) -> DataFrame:
+    """Load the deliveries of ``styles`` into the master table at ``master_path``, or into a new one, and
+    return the rows added."""
+    out = run_folder(spark, label)
+    considered = load.considered.filter(F.col("delivery_style").isin(*styles))
+    _write_load(load, considered, out, styles)
+    return MS.append_batch(spark, load.accepted(considered), master_path or f"{out}/master")
 
 
 def load_two_block_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     load = _load(spark, base_dir)
-    return _run_load(spark, load, load.style_load(TWO_BLOCK), "two-block", [TWO_BLOCK])
+    return _run_load(spark, load, "two-block", [TWO_BLOCK])
 
 
 def load_three_block_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     load = _load(spark, base_dir)
-    return _run_load(spark, load, load.style_load(THREE_BLOCK), "three-block", [THREE_BLOCK])
+    return _run_load(spark, load, "three-block", [THREE_BLOCK])
 
 
 def load_id_range_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     load = _load(spark, base_dir)
-    return _run_load(spark, load, load.style_load(ID_RANGE), "id-range", [ID_RANGE],
-                     with_rejects=False, with_first_errors=True)
+    return _run_load(spark, load, "id-range", [ID_RANGE])
 
 
 def load_reviewed_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -286,54 +291,80 @@ def load_reviewed_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     warned = load.unresolved.join(load.styles.filter(F.col("layout_style") == REVIEWED),
                                   "delivery_id", "left_semi")
     warned.write.mode("overwrite").parquet(f"{out}/unresolved_warnings")
-    return _run_load(spark, load, load.style_load(REVIEWED), "reviewed", [REVIEWED])
+    return _run_load(spark, load, "reviewed", [REVIEWED])
 
 
 def load_nondetect_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     load = _load(spark, base_dir)
     out = run_folder(spark, "nondetects")
-    in_scope = load.styles.filter(F.col("layout_style") == REVIEWED).select("delivery_id")
-    load.audit_records().join(in_scope, "delivery_id", "left_semi").write.mode("append").parquet(
-        f"{out}/load_audit")
-    MS.write_master(MS.with_result_ids(load.nondetect_load(), 0), f"{out}/master")
-    return MS.read_master(spark, f"{out}/master").select(*MASTER_ROWS.fieldNames())
+    load.load_audit(load.considered_nondetects).write.parquet(f"{out}/load_audit")
+    return MS.append_batch(spark, load.nondetect_load(), f"{out}/master")
 
 
-def load_all_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every layout in one job; also writes a summary of the held-back deliveries."""
-    load = _load(spark, base_dir)
-    result = _run_load(spark, load, load.load_all(), "all",
-                       [TWO_BLOCK, THREE_BLOCK, ID_RANGE, REVIEWED], with_first_errors=True)
+def load_all_deliveries(spark: SparkSession, base_dir: str, master_path: str | None = None,
+                        nondetect_flags: bool = False) -> DataFrame:
+    """Every layout in one job, into the master table at ``master_path`` or a new one; also writes a
+    summary of the held-back deliveries. With ``nondetect_flags``, '<' readings load as flagged limits."""
+    load = SoilLoad(SoilTables(spark, base_dir), nondetect_flags=nondetect_flags)
+    result = _run_load(spark, load, "all", master_path=master_path)
     held = load.hold_back.join(load.load_held_deliveries, "delivery_id", "left_semi")
-    held.write.mode("overwrite").parquet(f"{run_folder(spark, 'all-held')}/held_back")
+    held.write.parquet(f"{run_folder(spark, 'all-held')}/held_back")
     return result
 
 
+def load_into_master(spark: SparkSession, base_dir: str, master_path: str) -> DataFrame:
+    """Load every current delivery into the master table at ``master_path`` and report its rows per year:
+    YearSampled, rows_before, rows_added and rows_after."""
+    def per_year(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("YearSampled").agg(F.count(F.lit(1)).alias(name))
+
+    before = per_year(MS.read_master(spark, master_path), "rows_before").checkpoint(eager=True)
+    added = per_year(load_all_deliveries(spark, base_dir, master_path), "rows_added").checkpoint(eager=True)
+    counts = before.withColumn("rows_added", F.lit(0)).unionByName(added.withColumn("rows_before", F.lit(0)))
+    totals = counts.groupBy("YearSampled").agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_added").alias("rows_added"))
+    return totals.withColumn("rows_after", F.col("rows_before") + F.col("rows_added"))
+
+
+def load_all_with_nondetects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every layout in one job, with readings below the detection limit kept as flagged values."""
+    return load_all_deliveries(spark, base_dir, nondetect_flags=True)
+
+
+def reject_reason_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many readings of each delivery and parameter are refused, and why."""
+    return _load(spark, base_dir).reject_reasons()
+
+
 # -- master table -----------------------------------------------------------------------------------
 def append_to_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The master table so far with the rows of a new load; only the new rows are written."""
     load = _load(spark, base_dir)
-    existing = load.tables.soil_dataset
-    path = f"{run_folder(spark, 'append')}/master"
-    MS.seed_master(existing, path)
-    return MS.append_rows(spark, load.load_all(), path, existing)
+    return _appended(spark, load.load_all(), load.tables.soil_dataset, "append")
 
 
 def skip_loaded_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """As ``append_to_master``, without rows whose lineage the table has already."""
     load = _load(spark, base_dir)
     existing = load.tables.soil_dataset
-    path = f"{run_folder(spark, 'skip')}/master"
-    MS.seed_master(existing, path)
-    current = MS.read_master(spark, path)
-    return MS.append_rows(spark, MS.skip_loaded(load.load_all(), current), path, current)
+    return _appended(spark, MS.skip_loaded(load.load_all(), existing), existing, "skip")
+
+
+def _appended(spark: SparkSession, rows: DataFrame, existing: DataFrame, label: str) -> DataFrame:
+    path = f"{run_folder(spark, label)}/master"
+    MS.write_master(MS.with_result_ids(rows, MS.max_result_id(existing)), path)
+    return existing.select(*SOIL_DATASET.fieldNames()).unionByName(MS.read_master(spark, path))
 
 
 def resume_interrupted_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A load that stops after its first batch and is then run again."""
     load = _load(spark, base_dir)
     resumable = MS.ResumableLoad(spark, run_folder(spark, "resume"))
     resumable.start(load.tables.soil_dataset)
     loadable = load.current.select("delivery_id").distinct().join(
         load.load_held_deliveries, "delivery_id", "left_anti")
-    resumable.run(load.load_all(), loadable, n_batches=1)
+    rows = load.load_all()
+    resumable.run(rows, loadable, n_batches=2, stop_after=1)
+    resumable.run(rows, loadable, n_batches=2)
     return resumable.table()
 
 
@@ -375,7 +406,7 @@ def parameter_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_samples_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ST.distinct_samples_approx(SoilTables(spark, base_dir).soil_dataset)
+    return ST.distinct_samples(SoilTables(spark, base_dir).soil_dataset)
 
 
 def reading_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -411,12 +442,12 @@ def stream_delivery_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the sheet files through the load; return the master rows once all have arrived."""
     tables = SoilTables(spark, base_dir)
     runner = SL.StreamingLoad(tables, run_folder(spark, "stream-loads"))
-    runner.run(SL.sheet_stream(spark, base_dir, "lab_sheets.parquet"))
+    runner.run(SL.sheet_stream(spark, base_dir, "lab_sheets"))
     return runner.table()
 
 
 def stream_violation_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = SoilTables(spark, base_dir)
     runner = SL.ViolationAlerts(tables, run_folder(spark, "stream-alerts"))
-    runner.run(SL.sheet_stream(spark, base_dir, "lab_sheets.parquet"))
+    runner.run(SL.sheet_stream(spark, base_dir, "lab_sheets"))
     return runner.table()

@@ -47,8 +47,10 @@ def master_projection(df: DataFrame) -> DataFrame:
 class SoilLoad:
     """All stages of a load over one set of input tables."""
 
-    def __init__(self, tables: SoilTables, checkpoint_current: bool = True):
+    def __init__(self, tables: SoilTables, checkpoint_current: bool = True, nondetect_flags: bool = False):
+        """``nondetect_flags``: load '<' readings as their limit, flagged, instead of refusing them."""
         self.tables = tables
+        self.nondetect_flags = nondetect_flags
         self.checkpoint_current = checkpoint_current
 
     # -- sheet and blocks -------------------------------------------------------------------------
@@ -207,25 +209,47 @@ class SoilLoad:
         resolved = self.metadata.join(reviewed, "delivery_id", "left_anti")
         return corrected.unionByName(resolved).checkpoint(eager=True)
 
-    def load_all(self) -> DataFrame:
-        return self._all_rows
-
     @cached_property
-    def _all_rows(self) -> DataFrame:
-        """Every delivery by its own layout's rules, as one plan.
+    def considered(self) -> DataFrame:
+        """Every reading of every delivery with what its load makes of it, written once.
+
+        ``outcome`` is held_back, nodata, orphan, rejected, not_reached (behind the first refused reading
+        of an id_range block, at which such a load stops) or loaded. Rows, rejects, first errors and audit
+        of a load all come from here, so they can't disagree."""
+        classify = RD.with_nondetect_flags if self.nondetect_flags else RD.with_minmax
+        rows = classify(RD.clean(self.readings))
+        if not self.nondetect_flags:
+            rows = rows.withColumn("DataFlag", F.lit("Null"))
+        rows = RD.attach_metadata(rows, self.load_metadata)
+        first = self.first_errors(rows.filter((F.col("delivery_style") == ID_RANGE) & ~F.col("nodata")))
+        held = self.load_held_deliveries.select("delivery_id", F.lit(True).alias("_held"))
+        pos = F.struct("col_idx", "row_idx")
+        outcome = (F.when(F.col("_held"), "held_back")
+                   .when(F.col("nodata"), "nodata")
+                   .when((F.col("delivery_style") != ID_RANGE) & ~F.col("_matched"), "orphan")
+                   .when(pos > F.col("first_bad"), "not_reached")
+                   .when(F.col("reject_reason").isNotNull(), "rejected")
+                   .otherwise("loaded"))
+        return (rows.join(first, ["delivery_id", "block_no"], "left").join(held, "delivery_id", "left")
+                .withColumn("outcome", outcome).drop("_held", "first_bad").checkpoint(eager=True))
+
+    def load_all(self) -> DataFrame:
+        """Every delivery by its own layout's rules.
 
         id_range blocks keep only the readings before their first refused one; other layouts drop
         refused readings; held-back deliveries contribute nothing.
         """
-        cands = self.candidate_rows(self.load_metadata)
-        first = self.first_errors(cands.filter(F.col("delivery_style") == ID_RANGE))
-        pos = F.struct("col_idx", "row_idx")
-        kept = (cands.join(first, ["delivery_id", "block_no"], "left")
-                .filter(F.col("reject_reason").isNull()
-                        & ((F.col("delivery_style") != ID_RANGE) | F.col("first_bad").isNull()
-                           | (pos < F.col("first_bad")))))
-        kept = kept.join(self.load_held_deliveries, "delivery_id", "left_anti")
-        return master_projection(kept)
+        return self.accepted(self.considered)
+
+    def accepted(self, considered: DataFrame) -> DataFrame:
+        rows = considered.filter(F.col("outcome") == "loaded")
+        return master_projection(RD.attach_crosswalk(rows, self.labels).withColumns(qc_columns()))
+
+    @staticmethod
+    def load_audit(considered: DataFrame) -> DataFrame:
+        """One audit row per reading that a load considered, with its outcome there."""
+        return considered.select("delivery_id", "block_no", "row_idx", "col_idx", "EventName", "ParameterRaw",
+                                 "outcome", F.localtimestamp().alias("logged_at"))
 
     def style_load(self, style: str) -> DataFrame:
         """Master rows of one layout style under that style's rules, held-back deliveries removed."""
@@ -233,16 +257,18 @@ class SoilLoad:
             self.styles.filter(F.col("layout_style") == style).select("delivery_id"),
             "delivery_id", "left_semi")
 
+    @cached_property
+    def considered_nondetects(self) -> DataFrame:
+        """The '<' readings of reviewed deliveries with the limit as value, tagged as in ``considered``."""
+        rows = RD.nondetects(self.cleaned).filter(F.col("delivery_style") == REVIEWED)
+        rows = RD.attach_metadata(rows, self.corrected_metadata)
+        held = self.load_held_deliveries.select("delivery_id", F.lit(True).alias("_held"))
+        outcome = F.when(F.col("_held"), "held_back").when(~F.col("_matched"), "orphan").otherwise("loaded")
+        return rows.join(held, "delivery_id", "left").withColumn("outcome", outcome).drop("_held").checkpoint(eager=True)
+
     def nondetect_load(self) -> DataFrame:
         """Second load of reviewed deliveries: only '<' readings, the limit as value, flagged '<'."""
-        rows = RD.nondetects(self.cleaned)
-        rows = rows.filter(F.col("delivery_style") == REVIEWED)
-        rows = RD.attach_metadata(rows, self.corrected_metadata).filter(F.col("_matched"))
-        rows = RD.attach_crosswalk(rows, self.labels)
-        rows = rows.withColumns(qc_columns())
-        rows = master_projection(rows)
-        return rows.join(self.load_held_deliveries, "delivery_id", "left_anti").select(
-            *MASTER_ROWS.fieldNames())
+        return self.accepted(self.considered_nondetects)
 
     def rejects(self, metadata: DataFrame | None = None) -> DataFrame:
         """Refused readings with their reason (join multiplication kept)."""
@@ -256,6 +282,12 @@ class SoilLoad:
         return rows.select("delivery_id", "block_no", "row_idx", "col_idx", "ParameterRaw", "Value",
                            F.col("reject_reason").isNull().alias("accepted"), "reject_reason")
 
+    def reject_reasons(self) -> DataFrame:
+        """Distinct rejected readings per delivery, parameter and reason."""
+        rejected = self.accepted_rejected().filter(~F.col("accepted"))
+        once = rejected.dropDuplicates(["delivery_id", "ParameterRaw", "reject_reason", "block_no", "row_idx", "col_idx"])
+        return once.groupBy("delivery_id", "ParameterRaw", "reject_reason").agg(F.count(F.lit(1)).alias("n_rejected"))
+
     # -- audit --------------------------------------------------------------------------------------
     def audit_records(self, logged_at=None) -> DataFrame:
         """One row per reading considered (join multiplication kept) with its outcome."""

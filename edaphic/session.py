@@ -1,7 +1,7 @@
 """Spark session and working-folder helpers.
 
 Jobs that cut lineage or write side outputs do so under the shared folder that the cluster names in
-``spark.checkpoint.dir``. A folder of our own is set only when the session has none and runs in local
+``spark.checkpoint.dir``; every job asks for it before it starts. A folder of our own is set only when the session has none and runs in local
 mode (tests, a laptop); on a cluster a missing setting is an error rather than a silent local path.
 """
 

@@ -43,16 +43,22 @@ def with_result_ids(rows: DataFrame, start_after: int, loaded_at=None) -> DataFr
 
 
 def write_master(rows: DataFrame, path: str, mode: str = "append") -> None:
-    (rows.select(*SOIL_DATASET.fieldNames()).write.mode(mode)
+    (rows.select(*SOIL_DATASET.fieldNames()).hint("rebalance", MASTER_PARTITION).write.mode(mode)
      .partitionBy(MASTER_PARTITION).parquet(path))
 
 
-def append_rows(spark: SparkSession, rows: DataFrame, master_path: str,
-                existing: DataFrame | None = None) -> DataFrame:
-    """Append master rows to the table at ``master_path`` with no duplicate check; return the table."""
-    new = with_result_ids(rows, max_result_id(existing))
-    write_master(new, master_path)
-    return read_master(spark, master_path)
+def append_batch(spark: SparkSession, rows: DataFrame, master_path: str) -> DataFrame:
+    """Append master rows to the table at ``master_path``, made if it isn't there, with no duplicate check
+    and without touching the rows in it; return the rows added, without result_id and loaded_at."""
+    existing = read_master(spark, master_path) if path_exists(spark, master_path) else None
+    last = max_result_id(existing)
+    write_master(with_result_ids(rows, last), master_path)
+    return read_master(spark, master_path).filter(F.col("result_id") > last).select(*MASTER_ROWS.fieldNames())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
 def skip_loaded(rows: DataFrame, existing: DataFrame) -> DataFrame:
@@ -108,9 +114,9 @@ class ResumableLoad:
     """Append a load in recorded batches so that a restart neither loses nor repeats deliveries.
 
     Layout under ``root``: ``base`` (the master as it was), ``batches/<batch_id>`` (new rows of one
-    batch) and ``progress`` (delivery_id, batch_id of every committed delivery). A batch counts only
-    once its progress rows are written, after its data write succeeded; a batch folder without
-    progress rows is ignored and its deliveries are loaded again on restart.
+    batch) and ``progress`` (delivery_id, batch_id of every committed delivery). A delivery's rows in
+    a batch count only once the progress row of that delivery and batch is written, after the batch's data.
+    Rows without one, even in a batch whose progress was written in part, are ignored and loaded again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -121,20 +127,14 @@ class ResumableLoad:
     def progress_path(self) -> str:
         return f"{self.root}/progress"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
-
     def progress(self) -> DataFrame:
-        if self._exists(self.progress_path):
+        if path_exists(self.spark, self.progress_path):
             return self.spark.read.schema("delivery_id string, batch_id string").parquet(
                 self.progress_path)
         return self.spark.createDataFrame([], "delivery_id string, batch_id string")
 
     def start(self, existing: DataFrame) -> None:
-        if not self._exists(f"{self.root}/base/_SUCCESS"):
+        if not path_exists(self.spark, f"{self.root}/base/_SUCCESS"):
             seed_master(existing, f"{self.root}/base")
 
     def run(self, rows: DataFrame, deliveries: DataFrame, n_batches: int = 1,
@@ -159,13 +159,13 @@ class ResumableLoad:
 
     def table(self) -> DataFrame:
         base = read_master(self.spark, f"{self.root}/base")
-        if not self._exists(f"{self.root}/batches"):
+        if not path_exists(self.spark, f"{self.root}/batches"):
             return base
-        committed = self.progress().select("batch_id").distinct()
+        committed = self.progress().select("batch_id", "delivery_id").distinct()
         batch_schema = T.StructType(SOIL_DATASET.fields + [T.StructField("batch_id", T.StringType())])
         batches = (self.spark.read.schema(batch_schema)
                    .parquet(f"{self.root}/batches")
-                   .join(committed, "batch_id", "left_semi").select(*SOIL_DATASET.fieldNames()))
+                   .join(committed, ["batch_id", "delivery_id"], "left_semi").select(*SOIL_DATASET.fieldNames()))
         return base.unionByName(batches)
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from edaphic.session import checkpoint_root
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a required column or holds it in a type that cannot be cast."""
@@ -96,6 +98,9 @@ class SoilTables:
     base_dir: str | None = None
     overrides: tuple = ()
 
+    def __post_init__(self):
+        checkpoint_root(self.spark)
+
     def _get(self, name: str) -> DataFrame:
         for key, df in self.overrides:
             if key == name:

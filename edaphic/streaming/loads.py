@@ -14,23 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edaphic.plans.load import SoilLoad
+from edaphic.sources.master import path_exists
 from edaphic.sources.tables import LAB_SHEETS, MASTER_ROWS, SoilTables
 
 VERSION_SEP = "\u0001"
 
 
-def sheet_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
+def sheet_stream(spark: SparkSession, folder: str, table: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(LAB_SHEETS).option("pathGlobFilter", file_glob)
+    """A stream of the sheet files in ``folder``, or of its table ``table``, be that one file
+    <table>.parquet or a folder of that name with part files."""
+    reader = spark.readStream.schema(LAB_SHEETS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+    # A pattern may stand for a file or a folder, while a plain path must be a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{table}.{{parquet}}" if table else folder)
 
 
 class StreamingLoad:
@@ -43,7 +41,7 @@ class StreamingLoad:
 
     def _progress(self) -> DataFrame:
         path = f"{self.out}/progress"
-        if _exists(self.spark, path):
+        if path_exists(self.spark, path):
             return self.spark.read.schema("delivery_id string, received_at timestamp_ntz, "
                                           "epoch long").parquet(path)
         return self.spark.createDataFrame([], "delivery_id string, received_at timestamp_ntz, "
@@ -63,7 +61,7 @@ class StreamingLoad:
         loaded = load.load_all().join(version, "delivery_id")
         loaded.write.mode("overwrite").parquet(f"{self.out}/rows/epoch={epoch}")
         load.violations.write.mode("overwrite").parquet(f"{self.out}/violations/epoch={epoch}")
-        load.rejects().write.mode("overwrite").parquet(f"{self.out}/rejects/epoch={epoch}")
+        load.considered.filter(F.col("outcome") == "rejected").write.mode("overwrite").parquet(f"{self.out}/rejects/epoch={epoch}")
         (version.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite")
          .parquet(f"{self.out}/progress/epoch={epoch}"))
 
@@ -75,7 +73,7 @@ class StreamingLoad:
 
     def table(self) -> DataFrame:
         """Master rows of each delivery's latest loaded version."""
-        if not _exists(self.spark, f"{self.out}/rows"):
+        if not path_exists(self.spark, f"{self.out}/rows"):
             return self.spark.createDataFrame([], MASTER_ROWS)
         latest = self._progress().groupBy("delivery_id").agg(F.max("received_at").alias("received_at"))
         rows = self.spark.read.parquet(f"{self.out}/rows")
@@ -124,7 +122,7 @@ class ViolationAlerts:
 
     def table(self) -> DataFrame:
         schema = "delivery_id string, received_at timestamp_ntz, check_name string, n_failing long"
-        if not _exists(self.spark, f"{self.out}/alerts"):
+        if not path_exists(self.spark, f"{self.out}/alerts"):
             return self.spark.createDataFrame([], schema)
         return (self.spark.read.schema(schema + ", epoch long").parquet(f"{self.out}/alerts")
                 .drop("epoch").dropDuplicates(["delivery_id", "received_at", "check_name"]))

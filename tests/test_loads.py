@@ -77,9 +77,11 @@ def test_skip_loaded_rerun_adds_nothing_and_resume_is_exactly_once(spark, sf_sma
     out = run_folder(spark, "test-skip")
     existing = load.tables.soil_dataset
     MS.seed_master(existing, f"{out}/master")
-    first = MS.append_rows(spark, MS.skip_loaded(new, existing), f"{out}/master", existing)
+    MS.append_batch(spark, MS.skip_loaded(new, existing), f"{out}/master")
+    first = MS.read_master(spark, f"{out}/master")
     n1 = first.count()
-    second = MS.append_rows(spark, MS.skip_loaded(new, first), f"{out}/master", first)
+    MS.append_batch(spark, MS.skip_loaded(new, first), f"{out}/master")
+    second = MS.read_master(spark, f"{out}/master")
     assert second.count() == n1
 
     ok = load.current.select("delivery_id").distinct().join(load.load_held_deliveries,
@@ -97,8 +99,41 @@ def test_skip_loaded_rerun_adds_nothing_and_resume_is_exactly_once(spark, sf_sma
 def test_stream_equals_batch(spark, sf_small):
     tables = SoilTables(spark, sf_small)
     runner = SL.StreamingLoad(tables, run_folder(spark, "test-stream"))
-    runner.run(SL.sheet_stream(spark, sf_small, "lab_sheets.parquet"))
+    runner.run(SL.sheet_stream(spark, sf_small, "lab_sheets"))
     assert _bag(runner.table()) == _bag(SoilLoad(tables).load_all())
     again = SL.StreamingLoad(tables, runner.out)
     again.process_batch(tables.lab_sheets, 99)
     assert _bag(again.table()) == _bag(SoilLoad(tables).load_all())
+
+
+def test_stream_reads_a_table_of_part_files(spark, sf_small):
+    tables = SoilTables(spark, sf_small)
+    folder = run_folder(spark, "test-parts")
+    tables.lab_sheets.repartition(3, "delivery_id").write.parquet(f"{folder}/lab_sheets.parquet")
+    assert SL.sheet_stream(spark, folder, "lab_sheets").isStreaming
+    seen = []
+    query = (SL.sheet_stream(spark, folder, "lab_sheets").writeStream
+             .foreachBatch(lambda batch, epoch: seen.append(batch.count()))
+             .option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sum(seen) == tables.lab_sheets.count()
+
+
+def test_each_load_audits_what_it_loads(spark, sf_small):
+    key = ["delivery_id", "block_no", "row_idx", "col_idx"]
+    load = SoilLoad(SoilTables(spark, sf_small))
+    for considered, rows in ((load.considered, load.load_all()), (load.considered_nondetects, load.nondetect_load())):
+        audited = load.load_audit(considered).filter("outcome = 'loaded'").select(*key).distinct()
+        loaded = rows.select(*key).distinct()
+        assert audited.exceptAll(loaded).count() == loaded.exceptAll(audited).count() == 0
+
+
+def test_flagged_nondetects_only_add_rows(spark, sf_small):
+    plain = _bag(SoilLoad(SoilTables(spark, sf_small)).load_all())
+    load = SoilLoad(SoilTables(spark, sf_small), nondetect_flags=True)
+    more = _bag(load.load_all())
+    assert not plain - more
+    position = MASTER_ROWS.fieldNames().index("DataFlag")
+    ranged = {r.delivery_id for r in load.styles.filter("layout_style = 'id_range'").collect()}
+    where = MASTER_ROWS.fieldNames().index("delivery_id")
+    assert all(row[position] == "<" for row in more - plain if row[where] not in ranged)
