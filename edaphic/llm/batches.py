@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 12_000_000
+SLICE_BYTES = 8_000_000
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
@@ -39,7 +39,7 @@ class WordTable:
     """
 
     def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 limit: int = 600_000):
+                 limit: int = 400_000):
         self.compute, self.limit = compute, limit
         self.codes: dict[str, int] = {}
         self.values = np.zeros(0, np.int32)

@@ -26,6 +26,7 @@ BUCKETS = 4096
 CENTROIDS = 4
 EXAMPLES = 400
 SLICE_BYTES = 4_000_000
+ROWS = 500
 UNKNOWN = "und"
 #: ASCII letters in lower case, and all bytes of other characters, stay; the rest counts as a space.
 FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8)
@@ -74,6 +75,9 @@ class LanguageModel:
         """For each text the number of its language (-1: none), its cosine and whether it is rejected."""
         if not len(self.languages):
             return np.full(len(texts), -1), np.zeros(len(texts)), np.ones(len(texts), bool)
+        if len(texts) > ROWS:  # a row of counts for each text: some at a time, however short they are
+            parts = [self.predict(texts.slice(i, ROWS)) for i in range(0, len(texts), ROWS)]
+            return tuple(map(np.concatenate, zip(*parts)))
         counts = trigram_counts(texts)
         cosine = self.vectors(counts) @ self.centroids.T
         best = cosine.argmax(axis=1)
@@ -120,10 +124,10 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def run(batches):
         for part, texts in text_slices(batches, slice_bytes=SLICE_BYTES):
-            counts = np.minimum(trigram_counts(texts), 65_535).astype(np.uint16)
-            keep = pa.array(has_letter(texts))
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([c.tobytes() for c in counts], pa.binary())], ["lang", "counts"]).filter(keep)
+            counts = [row.tobytes() for i in range(0, len(texts), ROWS)
+                      for row in np.minimum(trigram_counts(texts.slice(i, ROWS)), 65_535).astype(np.uint16)]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts, pa.binary())], ["lang", "counts"]).filter(
+                pa.array(has_letter(texts)))
 
     known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"),
                         F.col(text_col).cast("string").alias("text")).filter("lang is not null and text is not null")
