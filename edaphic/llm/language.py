@@ -24,7 +24,7 @@ from edaphic.llm.batches import text_slices
 
 BUCKETS = 4096
 CENTROIDS = 4
-EXAMPLES = 400
+EXAMPLES = 250
 SLICE_BYTES = 4_000_000
 ROWS = 500
 UNKNOWN = "und"
