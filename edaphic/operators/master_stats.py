@@ -1,8 +1,7 @@
 """Summaries of the master results table.
 
 Numeric rows are those with a non-null ``Min`` that is not the categorical marker -999. Exact medians
-are found from per-(group, value) counts: a running sum over the distinct values of a group locates
-the lower middle value, so the work per group is bounded by its distinct values, not its rows.
+are ranked only among the values that approximate quantiles leave in question.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from edaphic.sources.master import dedupe
 
 QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 QUANTILE_ACCURACY = 10_000
+#: Ten times the error of an approximate quantile.
+MEDIAN_MARGIN = 0.001
 OUTLIER_SCORE = 5.0
 
 
@@ -47,24 +48,30 @@ def distinct_samples(master: DataFrame) -> DataFrame:
     return events.groupBy("SiteName", "YearSampled").agg(F.count("event").alias("events"))
 
 
-def lower_median(counts: DataFrame, key: str, value: str, weight: str = "cnt") -> DataFrame:
-    """key, median: the lower middle value of each group, given (key, value, weight) counts."""
-    running = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(key)
-    cum = counts.withColumns({"cum": F.sum(weight).over(running), "total": F.sum(weight).over(whole)})
-    target = F.ceil(F.col("total") / 2)
-    return cum.filter((F.col("cum") >= target) & (F.col("cum") - F.col(weight) < target)).select(
-        key, F.col(value).alias("median"))
+def lower_median(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """key, median: the lower middle value of each group, exactly.
+
+    Approximate quantiles on both sides of the middle enclose it. Rows below them are only counted; values
+    are ranked between them, so that a group which holds most rows leaves one task few of them to sort."""
+    near = rows.groupBy(key).agg(
+        F.percentile_approx(value, [0.5 - MEDIAN_MARGIN, 0.5 + MEDIAN_MARGIN], QUANTILE_ACCURACY).alias("near"),
+        F.ceil(F.count(value) / 2).alias("target"))
+    low, high = F.col("near")[0], F.col("near")[1]
+    placed = rows.select(key, value).join(near, key).filter(F.col(value) <= high)
+    # All values below the enclosed ones stand together as one null, which sorts first.
+    counts = placed.groupBy(key, F.when(F.col(value) >= low, F.col(value)).alias("median")).agg(
+        F.count(F.lit(1)).alias("n"), F.first("target").alias("target"))
+    running = Window.partitionBy(key).orderBy("median").rowsBetween(Window.unboundedPreceding, 0)
+    reached = counts.withColumn("reached", F.sum("n").over(running))
+    return reached.filter((F.col("reached") >= F.col("target")) & (F.col("reached") - F.col("n") < F.col("target"))
+                          ).select(key, "median")
 
 
 def median_and_mad(rows: DataFrame, key: str, value: str) -> DataFrame:
     """key, m (lower median of value), d (lower median of |value - m|)."""
-    counts = rows.groupBy(key, value).agg(F.count(F.lit(1)).alias("cnt"))
-    med = lower_median(counts, key, value).withColumnRenamed("median", "m")
-    dev = (counts.join(med, key).withColumn("dev", F.abs(F.col(value) - F.col("m")))
-           .groupBy(key, "dev").agg(F.sum("cnt").alias("cnt")))
-    mad = lower_median(dev, key, "dev").withColumnRenamed("median", "d")
-    return med.join(mad, key)
+    med = lower_median(rows, key, value).withColumnRenamed("median", "m")
+    deviations = rows.select(key, value).join(med, key).select(key, F.abs(F.col(value) - F.col("m")).alias("dev"))
+    return med.join(lower_median(deviations, key, "dev").withColumnRenamed("median", "d"), key)
 
 
 def reading_outliers(master: DataFrame, threshold: float = OUTLIER_SCORE) -> DataFrame:

@@ -15,6 +15,8 @@ import posixpath
 import re
 import zipfile
 import xml.etree.ElementTree as ET
+from collections.abc import Iterable
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+BATCH_ROWS = 5_000
 
 
 def column_number(letters: str) -> int:
@@ -62,39 +65,44 @@ def _sheet_part(zf: zipfile.ZipFile, sheet_name: str) -> str | None:
     return None
 
 
-def decode_sheet(content: bytes, sheet_name: str):
-    """(row_idx, cells) of every row of the named sheet; an empty list when the sheet is absent."""
-    zf = zipfile.ZipFile(io.BytesIO(content))
-    part = _sheet_part(zf, sheet_name)
-    if part is None:
-        return []
+def find_sheet(content: bytes, sheet_name: str) -> tuple[zipfile.ZipFile | None, str | None, str | None]:
+    """The opened workbook, the part that holds the named sheet, and what is wrong where there is none."""
+    try:
+        zf = zipfile.ZipFile(io.BytesIO(content))
+        part = _sheet_part(zf, sheet_name)
+    except (zipfile.BadZipFile, KeyError, ET.ParseError):
+        return None, None, "not a workbook"
+    return zf, part, None if part else f"no sheet named {sheet_name}"
+
+
+def sheet_rows(zf: zipfile.ZipFile, part: str, null_tokens: frozenset[str] = frozenset()):
+    """(row_idx, cells) of every row of a sheet. Rows and cells without a reference follow the one before
+    them; cells that hold one of ``null_tokens`` are null."""
     shared = []
     if "xl/sharedStrings.xml" in zf.namelist():
         sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
         shared = [_text(si) for si in sst.findall("m:si", _NS)]
-    rows = []
+    row_idx = -1
     for row in ET.fromstring(zf.read(part)).iter(f"{{{_NS['m']}}}row"):
-        values = {}
+        row_idx = int(row.get("r")) - 1 if row.get("r") else row_idx + 1
+        values, column = {}, 0
         for c in row.findall("m:c", _NS):
             match = _REF.match(c.get("r", ""))
-            if not match:
-                continue
+            column = column_number(match.group(1)) if match else column + 1
             kind = c.get("t")
             v = c.find("m:v", _NS)
-            if kind == "s" and v is not None:
-                text = shared[int(v.text)]
-            elif kind == "inlineStr":
+            if kind == "inlineStr":
                 text = _text(c)
             elif v is None or v.text is None:
                 continue
+            elif kind == "s":
+                text = shared[int(v.text)]
             elif kind in ("str", "b", "e"):
                 text = v.text
             else:
                 text = number_text(v.text)
-            values[column_number(match.group(1))] = text
-        width = max(values) if values else 0
-        rows.append((int(row.get("r")) - 1, [values.get(i) for i in range(1, width + 1)]))
-    return rows
+            values[column] = None if text in null_tokens else text
+        yield row_idx, [values.get(i) for i in range(1, max(values, default=0) + 1)]
 
 
 def delivery_from_path(path: str) -> str:
@@ -102,34 +110,52 @@ def delivery_from_path(path: str) -> str:
     return posixpath.splitext(posixpath.basename(path))[0]
 
 
-def _decoder(sheet_name: str):
+def _decoder(sheet_name: str, null_tokens: frozenset[str]):
     schema = pa.schema([("delivery_id", pa.string()), ("row_idx", pa.int32()),
                         ("cells", pa.list_(pa.string())), ("sheet_name", pa.string()),
                         ("source_file", pa.string()), ("received_at", pa.timestamp("us"))])
 
     def decode(batches):
         for batch in batches:
-            cols = batch.to_pydict()
-            out = {name: [] for name in schema.names}
-            for path, modified, content in zip(cols["path"], cols["modificationTime"],
-                                               cols["content"]):
-                for row_idx, cells in decode_sheet(content, sheet_name):
-                    out["delivery_id"].append(delivery_from_path(path))
-                    out["row_idx"].append(row_idx)
-                    out["cells"].append(cells)
-                    out["sheet_name"].append(sheet_name)
-                    out["source_file"].append(path)
-                    out["received_at"].append(modified.replace(tzinfo=None) if modified else None)
-            yield pa.RecordBatch.from_pydict(out, schema=schema)
+            for file in range(batch.num_rows):
+                path, modified, content = (batch.column(i)[file].as_py() for i in range(3))
+                zf, part, problem = find_sheet(content, sheet_name)
+                rows = sheet_rows(zf, part, null_tokens) if problem is None else iter(())
+                about = (sheet_name, path, modified.replace(tzinfo=None) if modified else None)
+                while some := list(islice(rows, BATCH_ROWS)):
+                    yield pa.RecordBatch.from_pylist(
+                        [dict(zip(schema.names, (delivery_from_path(path), *row, *about))) for row in some],
+                        schema=schema)
 
     return decode
 
 
-def read_workbooks(spark: SparkSession, path: str, sheet_name: str,
-                   glob: str = "*.xlsx") -> DataFrame:
-    """Sheet rows of every workbook under ``path`` (one delivery per file), in the lab_sheets schema."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(path)
-             .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modificationTime"),
-                     "content"))
-    return files.mapInArrow(_decoder(sheet_name), LAB_SHEETS)
+def _files(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", "true").load(path)
+            .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modificationTime"),
+                    "content"))
+
+
+def read_workbooks(spark: SparkSession, path: str, sheet_name: str, glob: str = "*.xlsx",
+                   null_tokens: Iterable[str] = ()) -> DataFrame:
+    """Sheet rows of every workbook under ``path`` (one delivery per file), in the lab_sheets schema.
+
+    Cells that hold one of ``null_tokens``, such as NA, are null. Files that give no rows because they lack
+    the sheet or are no workbooks are listed by ``workbook_problems``."""
+    return _files(spark, path, glob).mapInArrow(_decoder(sheet_name, frozenset(null_tokens)), LAB_SHEETS)
+
+
+def workbook_problems(spark: SparkSession, path: str, sheet_name: str, glob: str = "*.xlsx") -> DataFrame:
+    """``delivery_id``, ``source_file`` and ``problem`` of each file that ``read_workbooks`` can't read."""
+
+    def check(batches):
+        for batch in batches:
+            for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                problem = find_sheet(content.as_py(), sheet_name)[2]
+                if problem:
+                    yield pa.RecordBatch.from_pydict(
+                        {"delivery_id": [delivery_from_path(path)], "source_file": [path], "problem": [problem]})
+
+    return _files(spark, path, glob).select("path", "content").mapInArrow(
+        check, "delivery_id string, source_file string, problem string")

@@ -1,6 +1,7 @@
 """Round trip: workbooks written here (made-up sheet content) are read back cell for cell."""
 
 import os
+import re
 import tempfile
 import zipfile
 from xml.sax.saxutils import escape
@@ -8,7 +9,7 @@ from xml.sax.saxutils import escape
 from pyspark.sql import functions as F
 
 from edaphic.functions import values
-from edaphic.sources.workbooks import column_number, number_text, read_workbooks
+from edaphic.sources.workbooks import column_number, number_text, read_workbooks, workbook_problems
 
 N = None
 
@@ -90,6 +91,25 @@ def test_workbook_round_trip(spark):
     assert all(r.received_at is not None for r in rows)
 
 
+def test_cells_without_references_null_tokens_and_unreadable_files(spark):
+    folder = tempfile.mkdtemp(prefix="edaphic-xlsx-")
+    rows = {0: ["L1", "NA", ("n", "3")], 1: ["L2", ("i", "N/A"), "x"]}
+    whole = os.path.join(folder, "whole.xlsx")
+    _write_xlsx(whole, "Results", rows)
+    with zipfile.ZipFile(whole) as zf, zipfile.ZipFile(os.path.join(folder, "bare.xlsx"), "w") as bare:
+        for name in zf.namelist():
+            bare.writestr(name, re.sub(r'<(row|c) r="[A-Z]*[0-9]+"', r"<\1", zf.read(name).decode()))
+    _write_xlsx(os.path.join(folder, "elsewhere.xlsx"), "Notes", rows)
+    with open(os.path.join(folder, "broken.xlsx"), "w") as f:
+        f.write("not a zip file")  # made up: a damaged upload
+    read = read_workbooks(spark, folder, "Results", null_tokens=["NA", "N/A"]).collect()
+    assert {(r.delivery_id, r.row_idx): r.cells for r in read} == {
+        (d, i): cells for d in ("whole", "bare") for i, cells in enumerate([["L1", N, "3"], ["L2", N, "x"]])}
+    problems = workbook_problems(spark, folder, "Results").collect()
+    assert {r.delivery_id: r.problem for r in problems} == {
+        "elsewhere": "no sheet named Results", "broken": "not a workbook"}
+
+
 def test_value_to_text_and_dates(spark):
     df = spark.createDataFrame([(7.0, "7/4/2024"), (6.25, "12/31/2023"), (None, "2024-07-04")],
                                "v double, d string")
