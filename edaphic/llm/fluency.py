@@ -32,6 +32,8 @@ START, OTHER, FIRST_WORD = 0, 1, 2
 AROUND = ".,;:!?\"'()[]{}<>|*#$%&"
 PAIR_BITS = 20
 WORD_MASK = (1 << PAIR_BITS) - 1
+#: A word takes some ten numbers while its text is scored, so less text is taken at a time than elsewhere.
+SLICE_BYTES = 2_000_000
 
 
 def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
@@ -58,7 +60,7 @@ def word_counts(source: DataFrame) -> DataFrame:
     """``word`` and ``n`` over all texts."""
 
     def run(batches):
-        for _, texts in text_slices(batches):
+        for _, texts in text_slices(batches, slice_bytes=SLICE_BYTES):
             distinct, codes, _ = _words(texts)
             n = np.bincount(codes, minlength=len(distinct))
             yield pa.RecordBatch.from_arrays([distinct, pa.array(n)], ["word", "n"]).filter(pa.array(n > 0))
@@ -70,7 +72,7 @@ def pair_counts(source: DataFrame, ids) -> DataFrame:
     """``pair`` and ``n`` over all texts; ``ids`` is the broadcast numbering of frequent words."""
 
     def run(batches):
-        for _, texts in text_slices(batches):
+        for _, texts in text_slices(batches, slice_bytes=SLICE_BYTES):
             pair, n = np.unique(_pairs(texts, ids.value)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
 
@@ -97,7 +99,7 @@ def score_fluency(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def run(batches):
         log_count, common_pair, common_n = tables.value
-        for part, texts in text_slices(batches):
+        for part, texts in text_slices(batches, slice_bytes=SLICE_BYTES):
             pair, text = _pairs(texts, ids.value)
             key, n = np.unique(text << 2 * PAIR_BITS | pair, return_counts=True)
             text, pair = key >> 2 * PAIR_BITS, key & ((1 << 2 * PAIR_BITS) - 1)
