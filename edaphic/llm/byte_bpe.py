@@ -28,11 +28,15 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from edaphic.llm.batches import WordTable, list_column, list_counts, text_slices, totals
 
 SHORT = 64
+#: Text encoded and rows decoded at a time; encoder and decoder of a task hold their tables side by side.
+SLICE_BYTES = 2_000_000
+DECODED_ROWS = 500
 NO_MERGE = np.int32(2**31 - 1)
 WORD_PATTERN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -251,7 +255,7 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
 
     def run(batches):
         bpe, table = load_bpe(tokenizer_path), _word_table(tokenizer_path)
-        for part, texts in text_slices(batches):
+        for part, texts in text_slices(batches, slice_bytes=SLICE_BYTES):
             words = bpe.words(texts)
             ids, lengths = table.expand(table.codes_of(words.flatten()))
             counts = totals(lengths, list_counts(words))
@@ -265,9 +269,18 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
 def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> DataFrame:
     """Adds ``decoded`` string, the text of ``ids_col``; null ids give an empty text."""
 
-    @F.pandas_udf("string")
-    def text_of(ids):
-        bpe = load_bpe(tokenizer_path)
-        return ids.map(lambda row: "" if row is None else bpe.decode(row.tolist()))
+    rest = encoded.drop("decoded")
+    at = rest.columns.index(ids_col)
 
-    return encoded.withColumn("decoded", text_of(F.col(ids_col)))
+    def run(batches):
+        bpe = load_bpe(tokenizer_path)
+        for batch in batches:
+            for first in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(first, DECODED_ROWS)
+                ids = np.asarray(part.column(at).flatten())
+                ends = np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(part.column(at)), 0), np.int64))
+                texts = [bpe.decode(ids[a:b].tolist()) for a, b in zip([0, *ends[:-1]], ends)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+                                                 [*part.schema.names, "decoded"])
+
+    return rest.mapInArrow(run, StructType([*rest.schema.fields, StructField("decoded", StringType())]))
