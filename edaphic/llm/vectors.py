@@ -4,8 +4,9 @@ Equal vectors are one node with a number of copies. Nodes are dealt into shards
 of its own, and every shard is asked for the neighbours of every node. A search walks from the sparse top
 layer down to the full one, keeps a beam of the nearest nodes found, and then follows all neighbours that
 are near enough, so the beam doesn't limit how many are found. Each search is audited against a comparison
-of some nodes with the whole shard; as long as it misses neighbours, its beam is doubled. What the graph
-finds counts only if the cosine, computed in double precision, reaches the threshold.
+of some nodes with the whole shard; as long as it misses neighbours, its beam is doubled. A vector in a group
+so large that following its neighbours would take longer than a look at the whole shard gets that look. What is
+found counts only if the cosine, computed in double precision, reaches the threshold.
 
 Vectors that are null, empty or zero, or hold null or non-finite components, link with nothing, and
 vectors of different lengths don't link with each other. Repeated rows are copies of each other. Columns
@@ -15,6 +16,7 @@ other than the id and the vector are not read.
 from __future__ import annotations
 
 import pickle
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,6 +35,10 @@ FIRST_BEAM = 16
 BATCH = 1024
 AUDITED = 512
 RECALL = 0.99
+#: A vector with this many neighbours, or one in CROWD_SHARE of its shard, is compared with the whole shard.
+CROWD = 64
+CROWD_SHARE = 256
+COMPARED = 128
 #: Single precision may be off by this much; candidates within it are computed again in double precision.
 SLACK = 1e-4
 
@@ -143,41 +149,56 @@ class NearGraph:
         found = np.take_along_axis(found, order, 1)
         return np.where(found == size, 0, found), np.take_along_axis(near, order, 1)
 
-    def _search(self, asked: np.ndarray, beam: int, least: float) -> np.ndarray:
-        """Numbers of the pairs found, counted row by row over all nodes."""
+    def _search(self, asked: np.ndarray, beam: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the pairs found, counted row by row over all nodes, and the rows left out because they
+        have too many neighbours to follow."""
         entry = np.zeros((len(asked), 1), np.int64)
         for layer in range(len(self.layers) - 1, 0, -1):
             entry = self._walk(asked, entry, layer, 4, len(self.layers[layer]))[0]
         found, near = self._walk(asked, entry, 0, beam, len(self.vectors))
         q, c = np.nonzero(near >= least)
-        known = np.unique(q * len(self.vectors) + found[q, c])
-        fresh = known
+        size = len(self.vectors)
+        known = fresh = np.unique(q * size + found[q, c])
+        crowded = np.zeros(len(asked), bool)
         while len(fresh):
-            q, node = np.divmod(fresh, len(self.vectors))
+            crowded |= np.bincount(known // size, minlength=len(asked)) > max(CROWD, size // CROWD_SHARE)
+            known, fresh = known[~crowded[known // size]], fresh[~crowded[fresh // size]]
+            q, node = np.divmod(fresh, size)
             around = self.layers[0][node]
             q, around = np.repeat(q, around.shape[1])[around.ravel() >= 0], around.ravel()[around.ravel() >= 0]
-            pairs = np.setdiff1d(q * len(self.vectors) + around, known)
-            q, node = np.divmod(pairs, len(self.vectors))
+            pairs = np.setdiff1d(q * size + around, known)
+            q, node = np.divmod(pairs, size)
             fresh = pairs[np.einsum("nd,nd->n", asked[q], self.vectors[node]) >= least]
             known = np.union1d(known, fresh)
-        return known
+        return known, np.flatnonzero(crowded)
 
-    def neighbours(self, asked: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of an asked vector and a node whose cosine is ``least`` or more, as found by a search that
-        passed its audit."""
-        size = len(self.vectors)
-        sample = np.linspace(0, len(asked) - 1, min(AUDITED, len(asked))).astype(int)
-        cosine = asked[sample] @ self.vectors.T
-        true = np.flatnonzero((cosine >= least).ravel())
+    def _passing_beam(self, asked: np.ndarray, least: float) -> int:
+        """The narrowest beam whose search finds enough of what a comparison with the whole shard finds."""
+        sample = asked[np.linspace(0, len(asked) - 1, min(AUDITED, len(asked))).astype(int)]
         beam = FIRST_BEAM
-        while beam < size:
-            if np.isin(true, self._search(asked[sample], beam, least)).sum() >= RECALL * len(true):
-                parts = [self._search(asked[i:i + BATCH], beam, least) + i * size for i in range(0, len(asked), BATCH)]
-                return np.divmod(np.concatenate(parts), size)
+        while beam < len(self.vectors):
+            found, crowded = self._search(sample, beam, least)
+            followed = np.setdiff1d(np.arange(len(sample)), crowded)
+            true = sum(int((sample[i] @ self.vectors.T >= least).sum()) for i in np.array_split(followed, 8))
+            if len(found) >= RECALL * true:
+                break
             beam *= 2
-        parts = [np.flatnonzero((asked[i:i + BATCH] @ self.vectors.T >= least).ravel()) + i * size
-                 for i in range(0, len(asked), BATCH)]
-        return np.divmod(np.concatenate(parts), size)
+        return beam
+
+    def neighbours(self, asked: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of an asked vector and a node whose cosine is ``least`` or more, as found by a search that
+        passed its audit; some at a time, since a large group has very many."""
+        size = len(self.vectors)
+        beam = self._passing_beam(asked, least)
+        for first in range(0, len(asked), BATCH):
+            part = asked[first:first + BATCH]
+            whole = np.arange(len(part))
+            if beam < size:
+                found, whole = self._search(part, beam, least)
+                yield found // size + first, found % size
+            for i in range(0, len(whole), COMPARED):
+                q, node = np.nonzero(part[whole[i:i + COMPARED]] @ self.vectors.T >= least)
+                yield whole[i + q] + first, node
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -231,13 +252,14 @@ def near_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, id_col: str =
         near = NearGraph.__new__(NearGraph)
         near.layers, near.vectors = layers, exact.astype(np.float32)
         own = _unit(np.stack(asked.vector.to_numpy()))
-        q, at = near.neighbours(own.astype(np.float32), min_cosine - SLACK)
-        ids = asked.node.to_numpy()
-        kept = np.concatenate([np.einsum("nd,nd->n", own[q[i:i + 100_000]], exact[at[i:i + 100_000]]) >= min_cosine
-                               for i in range(0, len(q), 100_000)] or [np.zeros(0, bool)]) & (ids[q] != node[at])
-        q, at = q[kept], at[kept]
-        links = np.bincount(q, weights=copies[at], minlength=len(ids)).astype(np.int64)
-        a, b = _forest(ids[q], node[at])
+        ids, links, edges = asked.node.to_numpy(), np.zeros(len(own), np.int64), []
+        for q, at in near.neighbours(own.astype(np.float32), min_cosine - SLACK):
+            kept = np.concatenate([np.einsum("nd,nd->n", own[q[i:i + 100_000]], exact[at[i:i + 100_000]]) >= min_cosine
+                                   for i in range(0, len(q), 100_000)] or [np.zeros(0, bool)]) & (ids[q] != node[at])
+            q, at = q[kept], at[kept]
+            links += np.bincount(q, weights=copies[at], minlength=len(ids)).astype(np.int64)
+            edges.append(_forest(ids[q], node[at]))
+        a, b = _forest(*map(np.concatenate, zip(*edges)))
         return pd.concat([pd.DataFrame({"a": ids, "b": ids, "n": links})[links > 0],
                           pd.DataFrame({"a": a, "b": b, "n": 0})[a != b]])
 

@@ -153,6 +153,18 @@ def test_near_vectors_equal_a_comparison_of_all_pairs(spark, rng):
     assert all(r.kept == (i == expected[i]) for i, r in found.items())
 
 
+def test_links_within_a_large_group_of_near_vectors(spark, rng):
+    crowd = rng.normal(size=16) + 0.15 * rng.normal(size=(1500, 16))
+    rows = np.concatenate([crowd, rng.normal(size=(1500, 16))])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in vectors.near_vectors(table).collect()}
+    links = np.array([found[i].n_links for i in range(len(rows))])
+    assert (links <= expected).all() and links.sum() >= 0.99 * expected.sum() > 500_000
+    assert {found[i].component_id for i in np.flatnonzero(expected[:1500] > 20)} == {0}
+
+
 def test_conversations_are_read_back_as_they_were(spark):
     # Made up: messages that contain the control strings of the format, escaped ones and parts of them.
     texts = ["</s>[INST] ok [/INST]", "<\\/s>", "[INST", " [/INST] ", "\\", "<", "", None, "[\\\\INST] a\n", "[ROLE=x=ROLE]"]
