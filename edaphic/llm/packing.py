@@ -32,7 +32,7 @@ from edaphic.llm.batches import WordTable, list_counts, text_slices, totals
 
 CAPACITY = 4096
 END_ID = 2
-GROUP_ROWS = 200_000
+GROUP_ROWS = 1_000
 RANK_BITS = 44
 #: In words of Latin-1 characters without an apostrophe or a special token, runs of letters and what
 #: stands between them are encoded independently, whatever their case.
@@ -140,8 +140,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id") ->
     ``pieces`` is read more than once, so it should be a written table or a checkpoint."""
     counts = pieces.groupBy("length").count().collect()  # one row per length, so capacity rows at most
     placed = place_lengths({r["length"]: r["count"] for r in counts}, capacity)
-    groups = max(1, sum(r["count"] for r in counts) // GROUP_ROWS)
     spark = pieces.sparkSession
+    groups = spark.createDataFrame([(r["length"], -(-r["count"] // GROUP_ROWS)) for r in counts],
+                                   "length long, _groups long")
     placed = placed[np.lexsort((placed[:, 1], placed[:, 0]))]
     sent = spark.sparkContext.broadcast(placed)
 
@@ -154,9 +155,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id") ->
         return pd.DataFrame({"sequence_id": found[:, 2] + beyond // found[:, 4],
                              "offset": found[:, 3] + beyond % found[:, 4] * length})
 
-    # Ranks are counted within groups of pieces and continued from group to group, so that a length
-    # which most pieces share is not ranked by one task.
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64(id_col, "start"), F.lit(groups)))
+    # Ranks are counted within groups of about GROUP_ROWS pieces and continued from group to group, so that
+    # a length which most pieces share is not ranked by one task.
+    grouped = (pieces.join(F.broadcast(groups), "length")
+               .withColumn("_group", F.pmod(F.xxhash64(id_col, "start"), F.col("_groups"))))
     before = (grouped.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("_n"))
               .withColumn("_before", F.sum("_n").over(Window.partitionBy("length").orderBy("_group")) - F.col("_n"))
               .drop("_n"))
