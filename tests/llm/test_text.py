@@ -43,8 +43,11 @@ def test_quality_counts_and_verdicts(spark, rng):
     assert all(rows[i].kept for i in range(13, len(texts))) and not any(rows[i].kept for i in range(13))
 
 
-def test_fluency_equals_a_count_by_hand(spark):
-    texts = [None, "", "The cat sat.", "the cat ran", "a dog sat", "the cat sat"]
+@pytest.mark.parametrize("frequent", [fluency.FREQUENT, 8, 1])
+def test_fluency_equals_a_count_by_hand(spark, monkeypatch, frequent):
+    """Rare words and pairs have counts of their own, also where few or no words are frequent."""
+    monkeypatch.setattr(fluency, "FREQUENT", frequent)
+    texts = [None, "", "The cat sat.", "the cat ran", "a dog sat", "the cat sat", "zyx wvu zyx wvu", "a zyx wvu the"]
     rows = {r.doc_id: r for r in fluency.score_fluency(_odd(spark, texts)).collect()}
     split = [[w.strip(".") for w in (t or "").lower().split()] for t in texts]
     pairs = [Counter(zip(["^", *s], s)) for s in split]
