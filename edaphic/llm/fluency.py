@@ -213,10 +213,8 @@ def score_fluency(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             unseen = (log_word + backoff) * ~(both & ~second)
             score = np.where(done, value, value * np.where(others > 0, seen, unseen))
             real = ~(rare & (other == COUNT))
-            summed = pa.table({"id": table["id"].take(pa.array(order[real])), "n_words": np.where(done, other, 0)[real],
-                               "score": score[real]}).group_by("id").aggregate([("n_words", "sum"), ("score", "sum")])
-            yield from summed.select(["id", "n_words_sum", "score_sum"]).rename_columns(
-                ["id", "n_words", "score"]).to_batches()
+            yield from pa.table({"id": table["id"].take(pa.array(order[real])), "n_words": np.where(done, other, 0)[real],
+                                 "score": score[real]}).to_batches()
 
     kind = source.schema["id"].dataType.simpleString()
     rare = words.filter(is_word & ~is_frequent)
