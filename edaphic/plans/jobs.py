@@ -21,6 +21,7 @@ from edaphic.session import run_folder
 from edaphic.streaming import loads as SL
 from edaphic.sources import master as MS
 from edaphic.sources import sheets as SH
+from edaphic.sources import workbooks as WB
 from edaphic.sources.tables import SOIL_DATASET, SoilTables
 
 
@@ -53,6 +54,10 @@ def duplicate_ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return SH.duplicate_ingest_report(SoilTables(spark, base_dir).lab_sheets)
 
 
+def scan_lab_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return WB.scan_workbooks(SoilTables(spark, base_dir).lab_workbooks)
+
+
 # -- blocks -----------------------------------------------------------------------------------------
 def locate_block_anchors(spark: SparkSession, base_dir: str) -> DataFrame:
     load = _load(spark, base_dir)
@@ -305,13 +310,32 @@ def load_all_deliveries(spark: SparkSession, base_dir: str, master_path: str | N
                         nondetect_flags: bool = False) -> DataFrame:
     """Every layout in one job, into the master table at ``master_path`` or a new one; also writes a
     summary of the held-back deliveries. With ``nondetect_flags``, '<' readings load as flagged limits."""
-    load = SoilLoad(SoilTables(spark, base_dir), nondetect_flags=nondetect_flags)
-    result = _run_load(spark, load, "all", master_path=master_path)
+    return _load_all(spark, SoilLoad(SoilTables(spark, base_dir), nondetect_flags=nondetect_flags), "all", master_path)
+
+
+def _load_all(spark: SparkSession, load: SoilLoad, label: str, master_path: str | None = None) -> DataFrame:
+    result = _run_load(spark, load, label, master_path=master_path)
     held = load.hold_back.join(load.load_held_deliveries, "delivery_id", "left_semi")
-    held.write.parquet(f"{run_folder(spark, 'all-held')}/held_back")
+    held.write.parquet(f"{run_folder(spark, f'{label}-held')}/held_back")
     return result
 
 
+def load_lab_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every delivery that came as a workbook, by its own layout; files that can't be read are reported."""
+    return load_workbook_tables(spark, SoilTables(spark, base_dir))
+
+
+def load_workbook_tables(spark: SparkSession, tables: SoilTables) -> DataFrame:
+    """Loads the latest workbook of each delivery. If that one can't be read, an older one doesn't replace it."""
+    scanned = WB.scan_workbooks(tables.lab_workbooks).checkpoint(eager=True)
+    problems = scanned.filter(F.col("problem").isNotNull()).drop("row_idx", "cells")
+    problems.write.parquet(f"{run_folder(spark, 'workbooks')}/problems")
+    current = scanned.filter(F.col("problem").isNull()).join(
+        SH.latest_versions(tables.lab_workbooks), ["delivery_id", "received_at"], "left_semi")
+    sheets = tables.with_table("lab_sheets", current).with_table("sheet_layouts", tables.workbook_layouts)
+    return _load_all(spark, SoilLoad(sheets), "workbooks")
+
+
 def load_into_master(spark: SparkSession, base_dir: str, master_path: str) -> DataFrame:
     """Load every current delivery into the master table at ``master_path`` and report its rows per year:
     YearSampled, rows_before, rows_added and rows_after."""

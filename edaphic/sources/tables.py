@@ -35,6 +35,8 @@ SHEET_LAYOUTS = _schema(("delivery_id", S), ("block_no", I), ("layout_style", S)
                         ("anchor_lab_id", S), ("n_rows", I), ("id_prefix", S), ("id_first", L),
                         ("id_last", L), ("param_names", STRINGS), ("roster_block", B),
                         ("nodata_token", S), ("suffix_from", S), ("suffix_to", S))
+LAB_WORKBOOKS = _schema(("delivery_id", S), ("received_at", TS), ("source_file", S), ("sheet_name", S),
+                        ("content", T.BinaryType()))
 UPLAND_EVENTS = _schema(("EventName", S), ("SiteName", S), ("DateNum", S), ("StartDate", TS),
                         ("Comments", S))
 WETLAND_EVENTS = _schema(("EventName", S), ("StartDate", TS), ("SiteName", S), ("Comments", S))
@@ -57,6 +59,8 @@ SOIL_DATASET = T.StructType([T.StructField("result_id", L, True)] + MASTER_ROWS.
 TABLE_SCHEMAS = {
     "lab_sheets": LAB_SHEETS,
     "sheet_layouts": SHEET_LAYOUTS,
+    "lab_workbooks": LAB_WORKBOOKS,
+    "workbook_layouts": SHEET_LAYOUTS,
     "upland_events": UPLAND_EVENTS,
     "wetland_events": WETLAND_EVENTS,
     "wetland_soil": WETLAND_SOIL,
@@ -121,6 +125,14 @@ class SoilTables:
     def sheet_layouts(self) -> DataFrame:
         return self._get("sheet_layouts")
 
+    @cached_property
+    def lab_workbooks(self) -> DataFrame:
+        return self._get("lab_workbooks")
+
+    @cached_property
+    def workbook_layouts(self) -> DataFrame:
+        return self._get("workbook_layouts")
+
     @cached_property
     def upland_events(self) -> DataFrame:
         return self._get("upland_events")

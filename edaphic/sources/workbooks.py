@@ -6,6 +6,7 @@ A workbook is a zip of XML parts and cannot be split, so parallelism comes from
 Row positions come from the sheet's own row numbers (blank rows keep their place), cells from the
 column letters of their references (missing cells are null), shared and inline strings are resolved,
 and whole numbers are written without a fraction, as a person reading the sheet sees them.
+``scan_workbooks`` does the same for workbooks that a table holds, each with the name of its sheet.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 from collections.abc import Iterable
 from itertools import islice
@@ -29,6 +31,12 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 BATCH_ROWS = 5_000
+#: Texts that stand for an empty cell.
+NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+               "NA", "NULL", "NaN", "n/a", "nan", "null")
+UNREADABLE, MISSING_SHEET = "unreadable", "missing_sheet"
+#: What a file that broke off or was damaged raises while it is decoded.
+DAMAGED = (zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, LookupError, ValueError, RuntimeError)
 
 
 def column_number(letters: str) -> int:
@@ -45,7 +53,7 @@ def number_text(raw: str) -> str:
         value = float(raw)
     except ValueError:
         return raw
-    if value.is_integer() and abs(value) < 1e15:
+    if value.is_integer() and abs(value) < 1e16:
         return str(int(value))
     return repr(value)
 
@@ -75,9 +83,9 @@ def find_sheet(content: bytes, sheet_name: str) -> tuple[zipfile.ZipFile | None,
     return zf, part, None if part else f"no sheet named {sheet_name}"
 
 
-def sheet_rows(zf: zipfile.ZipFile, part: str, null_tokens: frozenset[str] = frozenset()):
+def sheet_rows(zf: zipfile.ZipFile, part: str, null_tokens: frozenset[str] = frozenset(), null_errors: bool = False):
     """(row_idx, cells) of every row of a sheet. Rows and cells without a reference follow the one before
-    them; cells that hold one of ``null_tokens`` are null."""
+    them; cells that hold one of ``null_tokens`` are null, and with ``null_errors`` those that hold an error."""
     shared = []
     if "xl/sharedStrings.xml" in zf.namelist():
         sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
@@ -101,7 +109,7 @@ def sheet_rows(zf: zipfile.ZipFile, part: str, null_tokens: frozenset[str] = fro
                 text = v.text
             else:
                 text = number_text(v.text)
-            values[column] = None if text in null_tokens else text
+            values[column] = None if text in null_tokens or null_errors and kind == "e" else text
         yield row_idx, [values.get(i) for i in range(1, max(values, default=0) + 1)]
 
 
@@ -159,3 +167,46 @@ def workbook_problems(spark: SparkSession, path: str, sheet_name: str, glob: str
 
     return _files(spark, path, glob).select("path", "content").mapInArrow(
         check, "delivery_id string, source_file string, problem string")
+
+
+def _scanned(content: bytes | None, sheet_name: str | None, null_tokens: frozenset[str]) -> list[tuple]:
+    """(row_idx, cells, problem) of each row with a cell that isn't null, or the one problem of the file."""
+    try:
+        zf = zipfile.ZipFile(io.BytesIO(content or b""))
+        part = _sheet_part(zf, sheet_name)
+        if part is None:
+            return [(None, None, MISSING_SHEET)]
+        found = []
+        for row_idx, cells in sheet_rows(zf, part, null_tokens, null_errors=True):
+            while cells and cells[-1] is None:
+                cells.pop()
+            if cells:
+                found.append((row_idx, cells, None))
+        return found
+    except DAMAGED:
+        return [(None, None, UNREADABLE)]
+
+
+def scan_workbooks(workbooks: DataFrame, null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
+    """Rows of the sheet ``sheet_name`` of each workbook in ``content``, repeated workbooks once.
+
+    Rows without a value are left out. Error cells and cells that hold one of ``null_tokens`` are null. A file
+    that can't be read or lacks the sheet gives one row that has only its ``problem``."""
+    tokens = frozenset(null_tokens)
+    names = ["delivery_id", "received_at", "source_file", "sheet_name"]
+    schema = pa.schema([("delivery_id", pa.string()), ("received_at", pa.timestamp("us")), ("source_file", pa.string()),
+                        ("sheet_name", pa.string()), ("row_idx", pa.int32()), ("cells", pa.list_(pa.string())),
+                        ("problem", pa.string())])
+
+    def decode(batches):
+        for batch in batches:
+            for file in range(batch.num_rows):
+                *about, content = (batch.column(i)[file].as_py() for i in range(5))
+                rows = iter(_scanned(content, about[3], tokens))
+                while some := list(islice(rows, BATCH_ROWS)):
+                    yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (*about, *row))) for row in some],
+                                                     schema=schema)
+
+    return workbooks.select(*names, "content").distinct().mapInArrow(
+        decode, "delivery_id string, received_at timestamp_ntz, source_file string, sheet_name string, row_idx int, "
+                "cells array<string>, problem string")

@@ -1,5 +1,6 @@
 """Round trip: workbooks written here (made-up sheet content) are read back cell for cell."""
 
+import datetime as dt
 import os
 import re
 import tempfile
@@ -9,7 +10,11 @@ from xml.sax.saxutils import escape
 from pyspark.sql import functions as F
 
 from edaphic.functions import values
-from edaphic.sources.workbooks import column_number, number_text, read_workbooks, workbook_problems
+from edaphic.plans import jobs
+from edaphic.plans.load import SoilLoad
+from edaphic.sources.tables import LAB_WORKBOOKS
+from edaphic.sources.workbooks import column_number, number_text, read_workbooks, scan_workbooks, workbook_problems
+from tests import fixtures
 
 N = None
 
@@ -110,6 +115,36 @@ def test_cells_without_references_null_tokens_and_unreadable_files(spark):
         "elsewhere": "no sheet named Results", "broken": "not a workbook"}
 
 
+def _workbook(rows, sheet_name="Results"):
+    path = os.path.join(tempfile.mkdtemp(prefix="edaphic-xlsx-"), "made.xlsx")
+    _write_xlsx(path, sheet_name, rows)
+    with open(path, "rb") as f:
+        return f.read()
+
+
+def test_workbooks_in_a_table_are_scanned_and_the_latest_is_loaded(spark):
+    # Made up: the sheets of the load tests as workbooks, one of them re-issued as a damaged file.
+    sheets = {}
+    for delivery, row, cells, *_, received in fixtures.SHEETS:
+        sheets.setdefault((delivery, received), {})[row] = cells
+    books = [(d, at, f"{d}.xlsx", "Results", _workbook(rows)) for (d, at), rows in sheets.items()]
+    later = fixtures.T0 + dt.timedelta(days=1)
+    odd = _workbook({0: ["NA", N], 2: [N, "None", ("n", "7.0999999999999996"), "NA"]})
+    broken = ("edd-2021-000-000003", later, "again.xlsx", "Results", books[0][4][:200])
+    books += [books[0], ("odd", later, "odd.xlsx", "Results", odd), ("case", later, "case.xlsx", "results", odd)]
+    rows = scan_workbooks(spark.createDataFrame([*books, broken], LAB_WORKBOOKS)).collect()
+    assert len({(r.delivery_id, r.received_at, r.row_idx) for r in rows}) == len(rows)
+    assert {(r.delivery_id, r.problem) for r in rows if r.problem} == {
+        ("case", "missing_sheet"), ("edd-2021-000-000003", "unreadable")}
+    assert [(r.row_idx, r.cells) for r in rows if r.delivery_id == "odd"] == [(2, [N, "None", "7.1"])]
+
+    tables = fixtures.tables(spark)
+    tables = tables.with_table("workbook_layouts", tables.sheet_layouts)
+    tables = tables.with_table("lab_workbooks", spark.createDataFrame([*books, broken], LAB_WORKBOOKS))
+    expected = [r for r in SoilLoad(tables).load_all().collect() if r.delivery_id != "edd-2021-000-000003"]
+    assert expected and sorted(map(str, jobs.load_workbook_tables(spark, tables).collect())) == sorted(map(str, expected))
+
+
 def test_value_to_text_and_dates(spark):
     df = spark.createDataFrame([(7.0, "7/4/2024"), (6.25, "12/31/2023"), (None, "2024-07-04")],
                                "v double, d string")
