@@ -3,8 +3,8 @@
 Equal vectors are one node with a number of copies. Nodes are dealt into shards by a hash, each with a graph
 of its own, and every shard is asked for the neighbours of every node. A search walks from the sparse top
 layer down to the full one, keeps a beam of the nearest nodes found, and then follows all neighbours that
-are near enough, so the beam doesn't limit how many are found. Each search is audited against a comparison
-of some nodes with the whole shard; as long as it misses neighbours, its beam is doubled. A vector in a group
+are near enough, so the beam doesn't limit how many are found. Each graph is audited once with
+vectors that have neighbours in it; as long as the search misses some, its beam is doubled. A vector in a group
 so large that following its neighbours would take longer than a look at the whole shard gets that look. What is
 found counts only if the cosine, computed in double precision, reaches the threshold.
 
@@ -172,24 +172,34 @@ class NearGraph:
             known = np.union1d(known, fresh)
         return known, np.flatnonzero(crowded)
 
-    def _passing_beam(self, asked: np.ndarray, least: float) -> int:
-        """The narrowest beam whose search finds enough of what a comparison with the whole shard finds."""
-        sample = asked[np.linspace(0, len(asked) - 1, min(AUDITED, len(asked))).astype(int)]
+    def passing_beam(self, least: float) -> int:
+        """The narrowest beam whose search finds enough of what a comparison with all nodes finds.
+
+        It is tried on vectors that are no nodes but were moved away from one by as much as a neighbour may
+        be, so each has a neighbour to find, however few the nodes have among themselves."""
+        size, rng = len(self.vectors), np.random.default_rng(1)
+        node = self.vectors[np.linspace(0, size - 1, AUDITED).astype(int)]
+        aside = rng.normal(size=node.shape)
+        aside -= (aside * node).sum(axis=1, keepdims=True) * node
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), SLACK)
+        cosine = rng.uniform(min(max(least + SLACK, -1), 1), 1, (AUDITED, 1))
+        asked = cosine * node + np.sqrt(1 - cosine ** 2) * aside
+        asked = (asked / np.linalg.norm(asked, axis=1, keepdims=True)).astype(np.float32)
+        true = np.concatenate([(part @ self.vectors.T >= least).sum(axis=1) for part in np.array_split(asked, 8)])
         beam = FIRST_BEAM
-        while beam < len(self.vectors):
-            found, crowded = self._search(sample, beam, least)
-            followed = np.setdiff1d(np.arange(len(sample)), crowded)
-            true = sum(int((sample[i] @ self.vectors.T >= least).sum()) for i in np.array_split(followed, 8))
-            if len(found) >= RECALL * true:
+        while beam < size:
+            found, crowded = self._search(asked, beam, least)
+            share = np.minimum(np.bincount(found // size, minlength=AUDITED) / np.maximum(true, 1), 1)
+            share[crowded] = 1  # these are compared with all nodes
+            if share.mean() >= RECALL:
                 break
             beam *= 2
         return beam
 
-    def neighbours(self, asked: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of an asked vector and a node whose cosine is ``least`` or more, as found by a search that
-        passed its audit; some at a time, since a large group has very many."""
+    def neighbours(self, asked: np.ndarray, least: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of an asked vector and a node whose cosine is ``least`` or more, as found by a search with
+        that beam; some at a time, since a large group has very many."""
         size = len(self.vectors)
-        beam = self._passing_beam(asked, least)
         for first in range(0, len(asked), BATCH):
             part = asked[first:first + BATCH]
             whole = np.arange(len(part))
@@ -239,7 +249,8 @@ def near_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, id_col: str =
         shard = shard.sort_values("node").sample(frac=1, random_state=1)
         exact = _unit(np.stack(shard.vector.to_numpy()))
         graph = NearGraph(exact.astype(np.float32))
-        packed = pickle.dumps((graph.layers, exact, shard.node.to_numpy(), shard.copies.to_numpy()))
+        beam = graph.passing_beam(min_cosine - SLACK)
+        packed = pickle.dumps((graph.layers, beam, exact, shard.node.to_numpy(), shard.copies.to_numpy()))
         return pd.DataFrame({"shard": [shard.shard.iloc[0]], "size": [shard["size"].iloc[0]], "graph": [packed]})
 
     graphs = (wide.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int"))
@@ -248,12 +259,12 @@ def near_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, id_col: str =
     def search(key, graph: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if graph.empty or asked.empty:
             return pd.DataFrame({"a": [], "b": [], "n": []})
-        layers, exact, node, copies = pickle.loads(graph.graph.iloc[0])
+        layers, beam, exact, node, copies = pickle.loads(graph.graph.iloc[0])
         near = NearGraph.__new__(NearGraph)
         near.layers, near.vectors = layers, exact.astype(np.float32)
         own = _unit(np.stack(asked.vector.to_numpy()))
         ids, links, edges = asked.node.to_numpy(), np.zeros(len(own), np.int64), []
-        for q, at in near.neighbours(own.astype(np.float32), min_cosine - SLACK):
+        for q, at in near.neighbours(own.astype(np.float32), min_cosine - SLACK, beam):
             kept = np.concatenate([np.einsum("nd,nd->n", own[q[i:i + 100_000]], exact[at[i:i + 100_000]]) >= min_cosine
                                    for i in range(0, len(q), 100_000)] or [np.zeros(0, bool)]) & (ids[q] != node[at])
             q, at = q[kept], at[kept]

@@ -168,6 +168,14 @@ def test_links_within_a_large_group_of_near_vectors(spark, rng):
     assert {found[i].component_id for i in np.flatnonzero(expected[:1500] > 20)} == {0}
 
 
+def test_a_graph_that_misses_neighbours_gets_a_wider_beam(rng):
+    nodes = rng.normal(size=(400, 16))
+    graph = vectors.NearGraph((nodes / np.linalg.norm(nodes, axis=1, keepdims=True)).astype(np.float32))
+    assert graph.passing_beam(0.95) < 400
+    graph.layers[0][:] = -1
+    assert graph.passing_beam(0.95) >= 400
+
+
 def test_conversations_are_read_back_as_they_were(spark):
     # Made up: messages that contain the control strings of the format, escaped ones and parts of them.
     texts = ["</s>[INST] ok [/INST]", "<\\/s>", "[INST", " [/INST] ", "\\", "<", "", None, "[\\\\INST] a\n", "[ROLE=x=ROLE]"]
