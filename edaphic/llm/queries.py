@@ -88,13 +88,14 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document goes in the training sequences, with a checksum of its token ids."""
-    return packed(_table(spark, base_dir, "documents"))
+    pieces = packing.token_pieces(_table(spark, base_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
+    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.pack(summed.checkpoint())
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    pieces = packing.token_pieces(docs, tokenizer_file(WORD_TOKENIZER))
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack(summed.checkpoint())
+    """Where each piece of each document goes in the training sequences, with its token ids."""
+    return packing.pack(packing.token_pieces(docs, tokenizer_file(WORD_TOKENIZER)).checkpoint())
 
 
 def link_near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

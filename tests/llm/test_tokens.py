@@ -7,6 +7,7 @@ import struct
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from edaphic.llm import byte_bpe, packing, token_counts
 
 BYTE_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -85,6 +86,13 @@ def test_packed_pieces_hold_every_id_once_without_gaps(docs, texts):
     assert all(len(r.ids) == 256 or r.n_tokens & (r.n_tokens - 1) == 0 and len(r.ids) == 4 * r.n_tokens for r in made.values())
 
 
+def test_the_pipelines_result_holds_the_tokens(spark):
+    docs = spark.createDataFrame([(1, "one two three four")], "doc_id int, text string")
+    row = corpus_pipeline.packed_sequences(spark, docs, "").first()
+    expected = [*Tokenizer.from_file(WORD_FILE).encode("one two three four", add_special_tokens=False).ids, 2]
+    assert bytes(row.ids) == struct.pack(f"<{len(expected)}I", *expected)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.encode(none, BYTE_FILE).count() == token_counts.prefix_token_counts(none, BYTE_FILE).count() == 0
