@@ -186,14 +186,15 @@ def id_range_rows(current: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def split_at_repeated_anchor(kept: DataFrame, layouts: DataFrame) -> DataFrame:
-    """block_no 1 before the second row whose lab ID equals the anchor, 2 from it on."""
+    """block_no 1 from the first row whose lab ID equals the anchor, 2 from the second such row on. Rows
+    above the first belong to no block and are left out."""
     anchors = (layouts.filter((F.col("delivery_style") == ID_RANGE) & (F.col("block_ord") == 1))
                .select("delivery_id", F.col("anchor_lab_id").alias("lab_id")))
     occ = kept.join(anchors, ["delivery_id", "lab_id"], "left_semi")
     first = occ.groupBy("delivery_id").agg(F.min("row_idx").alias("first_row"))
     second = (occ.join(first, "delivery_id").filter(F.col("row_idx") > F.col("first_row"))
-              .groupBy("delivery_id").agg(F.min("row_idx").alias("second_row")))
-    return kept.join(second, "delivery_id").select(
+              .groupBy("delivery_id").agg(F.min("first_row").alias("first_row"), F.min("row_idx").alias("second_row")))
+    return kept.join(second, "delivery_id").filter(F.col("row_idx") >= F.col("first_row")).select(
         "delivery_id", "row_idx", "lab_id",
         F.when(F.col("row_idx") < F.col("second_row"), 1).otherwise(2).alias("block_no"))
 

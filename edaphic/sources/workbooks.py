@@ -12,12 +12,14 @@ and whole numbers are written without a fraction, as a person reading the sheet
 from __future__ import annotations
 
 import io
+import math
 import posixpath
 import re
 import zipfile
 import zlib
 import xml.etree.ElementTree as ET
 from collections.abc import Iterable
+from decimal import Decimal
 from itertools import islice
 
 import pyarrow as pa
@@ -48,14 +50,15 @@ def column_number(letters: str) -> int:
 
 
 def number_text(raw: str) -> str:
-    """A numeric cell as text: '7.0' and '7' give '7'; other numbers keep their shortest form."""
+    """A numeric cell as text, without exponent: '7.0' and '7' give '7', '1E-5' gives '0.00001'; other
+    numbers keep the fewest digits that read back as the same number."""
     try:
         value = float(raw)
     except ValueError:
         return raw
-    if value.is_integer() and abs(value) < 1e16:
-        return str(int(value))
-    return repr(value)
+    if not math.isfinite(value):
+        return raw
+    return format(Decimal(repr(value + 0.0)), "f").removesuffix(".0")
 
 
 def _text(node) -> str:

@@ -42,6 +42,11 @@ def test_split_at_repeated_anchor_keeps_third_in_block_two(spark):
     assert _rows(kept, "row_idx") == [(1,), (2,), (3,), (6,), (7,), (8,)]
     split = BL.split_at_repeated_anchor(kept, load.layouts)
     assert _rows(split, "row_idx", "block_no") == [(1, 1), (2, 1), (3, 1), (6, 2), (7, 2), (8, 2)]
+    above = spark.createDataFrame([("edd-2021-000-000003", 0, "R2", 2)], kept.schema).unionByName(kept)
+    assert split.exceptAll(BL.split_at_repeated_anchor(above, load.layouts)).isEmpty()
+    assert BL.split_at_repeated_anchor(above, load.layouts).count() == 6
+    once = kept.filter("row_idx < 6")
+    assert BL.split_at_repeated_anchor(once, load.layouts).isEmpty()
 
 
 def test_metadata_precedence_and_multiplication(spark):

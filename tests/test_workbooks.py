@@ -72,7 +72,9 @@ def _write_xlsx(path, sheet_name, rows, other_sheet=True):
 
 def test_helpers():
     assert [column_number(x) for x in ("A", "Z", "AA", "AB")] == [1, 26, 27, 28]
-    assert [number_text(x) for x in ("7.0", "7", "6.25", "-3.0")] == ["7", "7", "6.25", "-3"]
+    assert [number_text(x) for x in ("7.0", "7", "6.25", "-3.0", "-0.0")] == ["7", "7", "6.25", "-3", "0"]
+    assert [number_text(x) for x in ("1E-5", "7.0999999999999996", "2e16", "1.25e-7", "x")] == [
+        "0.00001", "7.1", "20000000000000000", "0.000000125", "x"]
 
 
 def test_workbook_round_trip(spark):
