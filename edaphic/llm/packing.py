@@ -8,7 +8,8 @@ form one pattern with a count, so the work on the driver depends on ``capacity``
 documents. Each piece then finds its sequence by its rank among the pieces of its length.
 
 A null text is empty and consists of its end token alone. Repeated rows are packed once each. ``pack``
-keeps the other columns of its input; an input without rows gives none.
+keeps the other columns of its input, except those named as the ones it adds; an input without rows gives none.
+``pack_tokens`` ranks and places pieces without their token ids, which join their places at the end.
 """
 
 from __future__ import annotations
@@ -137,7 +138,9 @@ def place_lengths(histogram: dict[int, int], capacity: int) -> np.ndarray:
 def pack(pieces: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id") -> DataFrame:
     """Adds ``sequence_id`` long and ``offset`` long to pieces with ``start`` and ``length``.
 
-    ``pieces`` is read more than once, so it should be a written table or a checkpoint."""
+    ``pieces`` is read more than once, so it should be a written table or a checkpoint. All its columns are
+    sorted and sent to Python; for pieces with their token ids there is ``pack_tokens``."""
+    pieces = pieces.drop("sequence_id", "offset")
     counts = pieces.groupBy("length").count().collect()  # one row per length, so capacity rows at most
     placed = place_lengths({r["length"]: r["count"] for r in counts}, capacity)
     spark = pieces.sparkSession
@@ -170,6 +173,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id") ->
     return ranked.select(*pieces.columns, found.alias("_place")).select(*pieces.columns, "_place.*")
 
 
+def pack_tokens(pieces: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id") -> DataFrame:
+    """As ``pack``, for pieces with ``ids``, which are moved once and never sorted. ``pieces`` is read once."""
+    numbered = pieces.withColumn("_piece", F.monotonically_increasing_id()).checkpoint()
+    placed = pack(numbered.drop("ids"), capacity, id_col)
+    found = numbered.select("_piece", "ids").join(placed.hint("shuffle_hash"), "_piece")
+    return found.select(*pieces.columns, "sequence_id", "offset")
+
+
 def sequences(packed: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """The training sequences of packed pieces with their ``ids``: ``sequence_id``, ``n_tokens`` and
     ``ids`` binary, padded with zeros to ``capacity`` unless the length is a power of two."""

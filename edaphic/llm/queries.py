@@ -95,7 +95,7 @@ def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes in the training sequences, with its token ids."""
-    return packing.pack(packing.token_pieces(docs, tokenizer_file(WORD_TOKENIZER)).checkpoint())
+    return packing.pack_tokens(packing.token_pieces(docs, tokenizer_file(WORD_TOKENIZER)))
 
 
 def link_near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

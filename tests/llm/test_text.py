@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -94,6 +95,11 @@ def test_toxic_words_are_learned(spark, rng):
     scores = [r.score for r in toxicity.score_toxicity(odd, model).orderBy("doc_id").collect()]
     assert all(0 <= s <= 1 for s in scores) and scores[0] == scores[1] and scores[2] >= 0.7 > scores[3]
     assert toxicity.keep_harmless(odd, model).columns == odd.columns
+    # A text's score doesn't depend on the texts around it: alone, in a batch and in another order.
+    texts = [r.text for r in docs.limit(60).collect()] + ["", "grimble", "the", "river grimble"]
+    together = model.score(pa.array(texts))
+    assert together == pytest.approx([model.score(pa.array([t]))[0] for t in texts], abs=1e-5)
+    assert together == pytest.approx(model.score(pa.array(texts[::-1]))[::-1], abs=1e-5)
 
 
 def _fingerprint(text):

@@ -5,6 +5,7 @@ import random
 import struct
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -63,7 +64,8 @@ def test_budget_questions(spark):
 def test_packed_pieces_hold_every_id_once_without_gaps(docs, texts):
     library = Tokenizer.from_file(WORD_FILE)
     pieces = packing.token_pieces(docs, WORD_FILE, capacity=64).checkpoint()
-    packed = packing.pack(pieces, capacity=64)
+    packed = packing.pack_tokens(pieces, capacity=64)
+    assert packing.pack(pieces.drop("ids").withColumn("offset", F.lit("own")), capacity=64).exceptAll(packed.drop("ids")).isEmpty()
     rows = packed.collect()
     by_doc, by_sequence = {}, {}
     for r in rows:
