@@ -1,7 +1,7 @@
 """The text operators applied to whole tables, each a function of (spark, base_dir).
 
-``base_dir`` holds the input tables as <name>.parquet. Classifiers learn from two thirds of the documents,
-chosen by a checksum of the id, so that the others can show how well they work; ``held_out`` marks those.
+``base_dir`` holds the input tables as <name>.parquet. Classifiers learn from a part of the documents, chosen
+by a checksum of the id, so that the others can show how well they work; ``held_out`` marks those.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edaphic.llm import byte_bpe, fluency, language, packing, quality, simhash, token_counts, toxicity, vectors
+from edaphic.llm import (byte_bpe, fluency, language, packing, quality, search, simhash, token_counts, toxicity,
+                         trusted_quality, vectors)
 from edaphic.session import checkpoint_root
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -28,9 +29,9 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(byte_bpe.default_folder(), name)
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """Whether a document is kept from training."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
+def held_out(doc_id: str = "doc_id", parts: int = 3, part: int = 1) -> Column:
+    """Whether a document is kept from training: one of ``parts`` is."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == part
 
 
 def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,3 +107,16 @@ def link_near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def score_fluency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's score under a language model of all other documents."""
     return fluency.score_fluency(_table(spark, base_dir, "documents"))
+
+
+def search_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each benchmark item the documents that resemble it most, best first."""
+    return search.best_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def classify_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality of each document, learned from those labelled as good and from unlabelled ones."""
+    docs, aside = _table(spark, base_dir, "documents"), held_out(parts=5, part=0)
+    good = _table(spark, base_dir, "labels").filter("quality = 1").filter(~aside)
+    scored = trusted_quality.score_quality(docs, trusted_quality.fit_quality(docs.filter(~aside), good))
+    return scored.select("doc_id", aside.alias("held_out"), "score", "predicted")

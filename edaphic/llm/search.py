@@ -39,6 +39,8 @@ SKETCH = 16
 #: Words of the items that are searched together.
 GROUP_WORDS = 100_000
 SLICE_BYTES = 6_000_000
+#: Postings that are searched at once.
+PART_POSTINGS = 1_000_000
 #: ASCII letters in lower case, digits, and all bytes of other characters, stay; the rest separates terms.
 FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or 48 <= b <= 57 or b >= 128 else 32
                    for b in range(256)], np.uint8)
@@ -65,6 +67,13 @@ class Postings:
     times: np.ndarray
     n_terms: np.ndarray
 
+    @staticmethod
+    def joined(parts: list["Postings"]) -> "Postings":
+        """The postings of consecutive slices, with texts numbered from the first slice on."""
+        before = np.cumsum([0, *(len(p.n_terms) for p in parts)])
+        return Postings(np.concatenate([p.doc + n for p, n in zip(parts, before)]),
+                        *(np.concatenate([getattr(p, c) for p in parts]) for c in ("term", "times", "n_terms")))
+
 
 def postings(texts: pa.StringArray, vocabulary: pa.StringArray) -> Postings:
     lists = term_lists(texts)
@@ -179,9 +188,21 @@ class Searcher:
         for term, item in holders:
             self.askers.setdefault(term, []).append(item)
         self.scored = 0  # how many documents were scored, over all items
+        self.waiting: list[tuple[Postings, np.ndarray]] = []
 
     def add(self, texts: pa.StringArray, ids: np.ndarray) -> None:
-        found = postings(texts, self.items.vocabulary)
+        self.waiting.append((postings(texts, self.items.vocabulary), ids))
+        if sum(len(found.doc) + len(ids) for found, ids in self.waiting) >= PART_POSTINGS:
+            self.search_waiting()
+
+    def search_waiting(self) -> None:
+        """Searches the documents added since the last call."""
+        if self.waiting:
+            found, ids = zip(*self.waiting)
+            self.waiting = []
+            self._search(Postings.joined(found), np.concatenate(ids))
+
+    def _search(self, found: Postings, ids: np.ndarray) -> None:
         if not len(found.doc):
             return
         part = Slice(found, self.collection)
@@ -198,7 +219,7 @@ class Searcher:
                     terms = self.items.terms[item]
                     reach = summary[:, terms] @ part.weights[terms] >= self.least[item]
                     chosen = docs[np.repeat(reach, np.diff(edges))]
-                    chosen = chosen[~np.isin(chosen, seen[item])]
+                    chosen = np.sort(chosen[~np.isin(chosen, seen[item], assume_unique=True)])
                     if len(chosen):
                         self._improve(item, part.scores(chosen, terms), ids[chosen])
                         seen[item] = np.concatenate([seen[item], chosen])
@@ -215,6 +236,7 @@ class Searcher:
             self.least[item] = max(1, merged[0, -1])
 
     def result(self) -> pa.RecordBatch:
+        self.search_waiting()
         counts = [f.shape[1] for f in self.found]
         flat = np.concatenate([np.zeros((2, 0), np.int64), *self.found], axis=1)
         return pa.RecordBatch.from_arrays(

@@ -47,9 +47,10 @@ def texts():
     return [None, "", " -- !", *made, *made[:40], *[made[7]] * 90, "W3 w3,W3 über " * 400]
 
 
-@pytest.mark.parametrize("slice_bytes", [6_000_000, 20_000])
-def test_ranks_equal_a_scoring_of_all_documents(spark, monkeypatch, texts, slice_bytes):
+@pytest.mark.parametrize("slice_bytes, at_once", [(6_000_000, 1_000_000), (20_000, 1_000)])
+def test_ranks_equal_a_scoring_of_all_documents(spark, monkeypatch, texts, slice_bytes, at_once):
     monkeypatch.setattr(search, "SLICE_BYTES", slice_bytes)
+    monkeypatch.setattr(search, "PART_POSTINGS", at_once)
     monkeypatch.setattr(search, "BLOCK", 8)
     docs = [(i, t) for i, t in enumerate(texts)] + [(None, texts[9])]
     items = [(k, texts[3 + 11 * k]) for k in range(30)] + [(90, None), (91, "unknown"), (92, "w3 W3 w250"), (93, texts[20])]
@@ -70,6 +71,7 @@ def test_most_blocks_are_skipped_without_loss(texts):
     holding = np.bincount(found.term, minlength=len(items.vocabulary))
     searcher = search.Searcher(items, search.Collection.of(int((found.n_terms > 0).sum()), int(found.n_terms.sum()), holding), 5)
     searcher.add(docs, np.arange(len(docs)))
+    searcher.search_waiting()
     assert searcher.scored < holding.max() / 2
 
 
