@@ -112,13 +112,14 @@ def fold(leaf: bytes, proof: bytes, sides: bytes) -> bytes:
 
 
 def numbered(nodes: DataFrame, order: list[str]) -> DataFrame:
-    """Adds ``position``, counted from 0 in each ``tree`` by ``order``. Nodes are sorted by range partitions;
-    only one row for each partition and tree is counted on."""
+    """Adds ``position``, counted from 0 in each ``tree`` by ``order``, and ``total``, the tree's nodes. Nodes are
+    sorted by range partitions; only one row for each partition and tree is counted on."""
     first = nodes.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
     at = first.withColumn("_at", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_at", 33)).checkpoint()
     parts = at.groupBy("tree", "_part").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("tree").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    parts = parts.select("tree", "_part", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+                         F.sum("_n").over(Window.partitionBy("tree")).alias("total"))
     return (at.join(parts, ["tree", "_part"])
             .withColumn("position", F.col("_at") - F.col("_first") + F.col("_before")).drop("_at", "_part", "_first", "_before"))
 
@@ -128,25 +129,26 @@ def _with_builders(nodes: DataFrame) -> DataFrame:
 
 
 def _logs(nodes: DataFrame) -> DataFrame:
-    """One row per builder: ``tree``, ``builder``, ``leaves``, ``height``, ``log`` and its last node ``digest``."""
-    sizes = nodes.groupBy("tree").agg(F.max("builder").alias("_last"))
-    narrow = _with_builders(nodes.drop("builder")).select("tree", "builder", "position", "digest").join(sizes, "tree")
+    """One row per builder: ``tree``, ``builder``, ``builders`` (of the tree), ``leaves``, ``height``, ``log`` and its
+    last node ``digest``."""
+    narrow = nodes.select("tree", "builder", "position", "digest", "total")
 
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("position")
         leaves = [d.encode() for d in rows["digest"].to_pylist()]
-        height = BUILDER_BITS if rows["_last"][0].as_py() else levels(len(leaves))
+        builders = -(-rows["total"][0].as_py() >> BUILDER_BITS)
+        height = BUILDER_BITS if builders > 1 else levels(len(leaves))
         log = build_log(leaves, height)
-        return pa.table({"tree": rows["tree"][:1], "builder": rows["builder"][:1], "leaves": [len(leaves)],
+        return pa.table({"tree": rows["tree"][:1], "builder": rows["builder"][:1], "builders": [builders], "leaves": [len(leaves)],
                          "height": [height], "log": pa.array([log], pa.binary()), "digest": [log[-DIGEST:].decode()]})
 
     return narrow.groupBy("tree", "builder").applyInArrow(
-        run, "tree string, builder bigint, leaves bigint, height bigint, log binary, digest string")
+        run, "tree string, builder bigint, builders bigint, leaves bigint, height bigint, log binary, digest string")
 
 
 def _proofs(nodes: DataFrame, logs: DataFrame, schema: str, use) -> DataFrame:
-    """Calls ``use`` with the nodes of each builder, and their siblings and sides up to the manifest's root.
-    ``logs`` also holds ``proof`` and ``sides`` of each builder's topmost node."""
+    """Calls ``use`` with the nodes of each builder, their siblings and sides up to the manifest's root, and the
+    builder's row of ``logs``, which also holds ``proof`` and ``sides`` of each builder's topmost node."""
 
     def run(rows: pa.Table, log: pa.Table) -> pa.Table:
         rows = rows.sort_by("position")
@@ -156,12 +158,12 @@ def _proofs(nodes: DataFrame, logs: DataFrame, schema: str, use) -> DataFrame:
             found, found_sides = siblings(one["log"], position & ((1 << BUILDER_BITS) - 1), one["leaves"], one["height"])
             proofs.append(found + one["proof"])
             sides.append(found_sides + one["sides"])
-        return use(rows, proofs, sides)
+        return use(rows, proofs, sides, one)
 
     return nodes.groupBy("tree", "builder").cogroup(logs.groupBy("tree", "builder")).applyInArrow(run, schema)
 
 
-def _proved(rows: pa.Table, proofs: list[bytes], sides: list[bytes]) -> pa.Table:
+def _proved(rows: pa.Table, proofs: list[bytes], sides: list[bytes], log: dict) -> pa.Table:
     return pa.table({"tree": rows["tree"], "position": rows["position"], "proof": pa.array(proofs, pa.binary()),
                      "sides": pa.array(sides, pa.binary())})
 
@@ -175,7 +177,7 @@ def _rounds(nodes: DataFrame) -> tuple[list[tuple[DataFrame, DataFrame]], DataFr
         rounds.append((nodes, logs))
         if not logs.agg(F.max("builder")).first()[0]:
             return rounds, logs.select("tree", "digest")
-        nodes = _with_builders(logs.select("tree", F.col("builder").alias("position"), "digest"))
+        nodes = _with_builders(logs.select("tree", F.col("builder").alias("position"), "digest", F.col("builders").alias("total")))
 
 
 def _top_proofs(rounds: list[tuple[DataFrame, DataFrame]], proofs_of_roots: DataFrame) -> DataFrame:
@@ -203,16 +205,16 @@ def prove_rows(leaves: DataFrame, group: str, order: str) -> DataFrame:
                      "tree string, position bigint, proof binary, sides binary", _proved)
     of_roots = (proved.join(tops, ["tree", "position"]).join(top_roots.select("tree", F.col("digest").alias("root")), "tree")
                 .select(F.col("of").alias("tree"), "proof", "sides", F.col("digest").alias("subroot"), "root").checkpoint())
-    logs = _top_proofs(rounds, of_roots.select("tree", "proof", "sides"))
+    logs = _top_proofs(rounds, of_roots.select("tree", "proof", "sides")).join(of_roots.select("tree", "subroot", "root"), "tree")
 
-    def folded(rows: pa.Table, proofs: list[bytes], sides: list[bytes]) -> pa.Table:
+    def folded(rows: pa.Table, proofs: list[bytes], sides: list[bytes], log: dict) -> pa.Table:
         ends = [fold(s.encode(), p, w).decode() for s, p, w in zip(rows["shown"].to_pylist(), proofs, sides)]
-        return pa.table({"tree": rows["tree"], "id": rows["id"], "leaf": rows["digest"],
+        return pa.table({"id": rows["id"], "leaf": rows["digest"], "subroot": [log["subroot"]] * len(ends), "root": [log["root"]] * len(ends),
                          "proof_sha256": [digest(p).decode() for p in proofs], "folded_root": ends})
 
     kind = nodes.schema["id"].dataType.simpleString()
     found = _proofs(_with_builders(nodes), logs.drop("digest"),
-                    f"tree string, id {kind}, leaf string, proof_sha256 string, folded_root string", folded)
-    return found.join(of_roots.select("tree", "subroot", "root"), "tree").select(
+                    f"id {kind}, leaf string, subroot string, root string, proof_sha256 string, folded_root string", folded)
+    return found.select(
         F.col("id").alias(order), "leaf", "subroot", "root", "proof_sha256", "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"))
