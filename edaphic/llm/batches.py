@@ -23,6 +23,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
         for start, end in zip(edges, edges[1:]):
             if end > start:
                 yield batch.slice(start, end - start), texts.slice(start, end - start)
+    pa.default_memory_pool().release_unused()  # the process waits for other work now
 
 
 def list_counts(lists: pa.ListArray) -> np.ndarray:
