@@ -55,13 +55,6 @@ def nondetect_limit(value: Column) -> Column:
     return F.when(value.rlike(NONDETECT_PATTERN), F.regexp_extract(value, NONDETECT_PATTERN, 1))
 
 
-def value_to_text(value: Column) -> Column:
-    """A typed reading rendered as text, whole numbers without a fraction: 7.0 gives '7'."""
-    as_double = value.cast("double")
-    whole = as_double.isNotNull() & (as_double == F.floor(as_double)) & (F.abs(as_double) < 1e15)
-    return F.when(whole, as_double.cast("bigint").cast("string")).otherwise(value.cast("string"))
-
-
 def parse_start_date(value: Column, pattern: str = "M/d/yyyy") -> Column:
     """Month/day/year text to a timestamp without time zone; null when the text does not parse."""
     return F.try_to_timestamp(value, F.lit(pattern)).cast("timestamp_ntz")

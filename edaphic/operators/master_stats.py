@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edaphic.functions.values import CATEGORICAL_MINMAX
+from edaphic.functions.values import CATEGORICAL_MINMAX, is_plain_decimal, nondetect_limit, strip_spaces
 from edaphic.sources.master import dedupe
 
 QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
@@ -30,6 +30,40 @@ def site_parameter_summary(master: DataFrame) -> DataFrame:
         F.max("Min").alias("max_value"), F.avg("Min").alias("mean_value"))
 
 
+def site_summary_with_nondetects(master: DataFrame) -> DataFrame:
+    """Median and mean per site, parameter and unit, with readings below a detection limit taken into account.
+
+    The Kaplan-Meier estimator for left-censored data: the share of readings at or below x is the product, over
+    the distinct detected values v above x, of 1 - d / r, where d readings equal v and r readings and limits are at
+    most v. The smallest limit stands for what lies below all detected values. A median below them is null.
+    Readings are counted per distinct value first, so the work of a group grows with its distinct values only."""
+    group = ["SiteName", "ParameterDataset", "UnitDataset"]
+    text = strip_spaces(F.col("Value"))
+    limit = F.when(F.col("Min").isNull(), F.coalesce(
+        nondetect_limit(text), F.when((F.col("DataFlag") == "<") & is_plain_decimal(text), text)).try_cast("double"))
+    finite = ~F.isnan("Min") & (F.abs("Min") != float("inf")) & (F.col("Min") != CATEGORICAL_MINMAX)
+    detected = F.when(finite, F.col("Min"))
+    values = (dedupe(master).select(*group, F.coalesce(detected, limit).alias("v"), detected.isNotNull().alias("_detected"))
+              .filter("v is not null").groupBy(*group, "v")
+              .agg(F.count_if("_detected").alias("d"), F.count_if(~F.col("_detected")).alias("c")))
+    upwards = Window.partitionBy(*group).orderBy("v")
+    downwards = Window.partitionBy(*group).orderBy(F.col("v").desc())
+    stays = F.when(F.col("d") > 0, 1 - F.col("d") / F.col("r")).otherwise(F.lit(1.0))
+    placed = (values.withColumn("r", F.sum(F.col("d") + F.col("c")).over(upwards))
+              .withColumn("above", F.coalesce(F.product(stays).over(downwards.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1.0)))
+              .withColumn("below", F.col("above") * stays))
+    half = 0.5 - 1e-9
+    found = placed.groupBy(*group).agg(
+        F.sum("d").alias("n_detected"), F.sum("c").alias("n_below"), F.min("below").alias("_rest"),
+        F.min(F.when((F.col("d") > 0) & (F.col("above") >= half), F.col("v"))).alias("_median"),
+        F.sum(F.when(F.col("d") > 0, F.col("v") * F.col("above") * F.col("d") / F.col("r"))).alias("_mean"),
+        F.min(F.when(F.col("c") > 0, F.col("v"))).alias("_limit"))
+    some = F.col("n_detected") > 0
+    return found.select(*group, "n_detected", "n_below",
+                        F.when(some & (F.col("_rest") < half), F.col("_median")).alias("median_value"),
+                        F.when(some, F.col("_mean") + F.coalesce(F.col("_limit") * F.col("_rest"), F.lit(0.0))).alias("mean_value"))
+
+
 def parameter_value_quantiles(master: DataFrame) -> DataFrame:
     rows = numeric_rows(master)
     q = F.percentile_approx("Min", list(QUANTILES), QUANTILE_ACCURACY)

@@ -15,10 +15,13 @@ from edaphic.operators import identities as ID
 from edaphic.operators import master_stats as ST
 from edaphic.operators import models as MD
 from edaphic.operators import readings as RD
+from edaphic.operators import repairs as RP
+from edaphic.operators import reviews as RV
 from edaphic.operators import samples as SM
 from edaphic.plans.load import ID_RANGE, LOAD_STYLES, REVIEWED, THREE_BLOCK, TWO_BLOCK, SoilLoad, first_error_report
 from edaphic.session import run_folder
 from edaphic.streaming import loads as SL
+from edaphic.sources import exports as EX
 from edaphic.sources import master as MS
 from edaphic.sources import sheets as SH
 from edaphic.sources import workbooks as WB
@@ -146,6 +149,34 @@ def export_sample_metadata_for_review(spark: SparkSession, base_dir: str) -> Dat
                                 f"{run_folder(spark, 'review')}/sample_metadata")
 
 
+def merge_reviewed_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Today's sample metadata merged with the reviewed one; conflicts and corrections of samples that are on no
+    roster are reported."""
+    load = _load(spark, base_dir)
+    compared = RV.compare_edits(load.metadata, RV.exported_unresolved(load.metadata), load.tables.corrections).checkpoint()
+    out = run_folder(spark, "reviewed-merge")
+    RV.conflict_report(compared).write.parquet(f"{out}/conflicts")
+    load.tables.corrections.join(load.metadata, RV.KEY, "left_anti").write.parquet(f"{out}/unused_corrections")
+    RV.merge_edits(compared).write.parquet(f"{out}/metadata")
+    return spark.read.parquet(f"{out}/metadata")
+
+
+def suggest_sample_id_repairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    load = _load(spark, base_dir)
+    return RP.suggest_sample_ids(load.unresolved, load.styles, load.tables.upland_events, load.wetland)
+
+
+def nearest_events_for_unresolved_samples(spark: SparkSession, base_dir: str, max_days: int = RP.MAX_DAYS) -> DataFrame:
+    load = _load(spark, base_dir)
+    return RP.nearest_events(load.unresolved, load.tables.upland_events, max_days)
+
+
+def plan_delivery_fixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which missing events and crosswalk entries to add first."""
+    load = _load(spark, base_dir)
+    return RP.plan_fixes(RP.needed_fixes(load.violations, load.styles, load.unresolved, load.unmapped))
+
+
 # -- readings ---------------------------------------------------------------------------------------
 def unpivot_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return _readings(_load(spark, base_dir).readings)
@@ -349,6 +380,13 @@ def load_into_master(spark: SparkSession, base_dir: str, master_path: str) -> Da
     return totals.withColumn("rows_after", F.col("rows_before") + F.col("rows_added"))
 
 
+def load_with_exports(spark: SparkSession, base_dir: str, exports: str) -> DataFrame:
+    """Every layout in one job, with the lookup tables taken from the text exports in the folder ``exports``; dates in
+    them that can't be read are reported."""
+    EX.unreadable_dates(spark, exports).write.parquet(f"{run_folder(spark, 'exports')}/unreadable_dates")
+    return _load_all(spark, SoilLoad(EX.with_exports(SoilTables(spark, base_dir), exports)), "exports")
+
+
 def load_all_with_nondetects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every layout in one job, with readings below the detection limit kept as flagged values."""
     return load_all_deliveries(spark, base_dir, nondetect_flags=True)
@@ -415,6 +453,16 @@ def dedupe_master_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     return MS.read_master(spark, path)
 
 
+def relabel_master(spark: SparkSession, base_dir: str, master_path: str) -> DataFrame:
+    """The master table at ``master_path`` after its names and units were brought in line with the crosswalk;
+    parameters that the crosswalk has not exactly once are reported."""
+    crosswalk = SoilTables(spark, base_dir).crosswalk
+    MS.relabel_master(spark, master_path, crosswalk)
+    master = MS.read_master(spark, master_path)
+    MS.ambiguous_parameters(master, crosswalk).write.parquet(f"{run_folder(spark, 'relabel')}/ambiguous_parameters")
+    return master
+
+
 # -- master-table analytics -------------------------------------------------------------------------
 def crosswalk_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = SoilTables(spark, base_dir)
@@ -425,6 +473,10 @@ def site_parameter_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.site_parameter_summary(SoilTables(spark, base_dir).soil_dataset)
 
 
+def site_summary_with_nondetects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ST.site_summary_with_nondetects(SoilTables(spark, base_dir).soil_dataset)
+
+
 def parameter_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return ST.parameter_value_quantiles(SoilTables(spark, base_dir).soil_dataset)
 

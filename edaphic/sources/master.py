@@ -110,6 +110,50 @@ def dedupe(master: DataFrame) -> DataFrame:
     return kept.select(*SOIL_DATASET.fieldNames())
 
 
+RELABELLED = ("UnitRaw", "ParameterDataset", "UnitDataset")
+
+
+def relabelled(master: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Master rows with the crosswalk's current names and units, and ``changed`` where they had others. Parameters
+    with no crosswalk row, or with several, keep theirs."""
+    labels = crosswalk.groupBy(F.col("ParameterNative").alias("ParameterRaw")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.first("UnitNative").alias("_UnitRaw"),
+        F.first("ParameterDataset").alias("_ParameterDataset"), F.first("UnitDataset").alias("_UnitDataset"))
+    joined = master.join(labels.filter("_rows = 1"), "ParameterRaw", "left")
+    new = {c: F.when(F.col("_rows").isNotNull(), F.col(f"_{c}")).otherwise(F.col(c)) for c in RELABELLED}
+    changed = F.lit(False)
+    for c in RELABELLED:
+        changed = changed | ~new[c].eqNullSafe(F.col(c))
+    return joined.select(*[new.get(c, F.col(c)).alias(c) for c in master.columns], changed.alias("changed"))
+
+
+def ambiguous_parameters(master: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """ParameterRaw, crosswalk_rows and master_rows of the parameters that the crosswalk has not exactly once."""
+    counts = crosswalk.groupBy(F.col("ParameterNative").alias("ParameterRaw")).agg(F.count(F.lit(1)).alias("crosswalk_rows"))
+    used = master.groupBy("ParameterRaw").agg(F.count(F.lit(1)).alias("master_rows"))
+    return (used.join(counts, "ParameterRaw", "left").na.fill(0, ["crosswalk_rows"]).filter("crosswalk_rows != 1")
+            .select("ParameterRaw", "crosswalk_rows", "master_rows"))
+
+
+def relabel_master(spark: SparkSession, master_path: str, crosswalk: DataFrame) -> list:
+    """Bring the names and units in the master table at ``master_path`` in line with the crosswalk. Only the
+    sampling years with a changed row are rewritten; the files of the others stay. Returns those years."""
+    rows = relabelled(read_master(spark, master_path), crosswalk)
+    years = [r[0] for r in rows.filter("changed").select(MASTER_PARTITION).distinct().collect()]  # one row a year
+    if years:
+        of_years = F.col(MASTER_PARTITION).isin([y for y in years if y is not None])
+        if None in years:
+            of_years = F.coalesce(of_years, F.lit(True))
+        rewrite_years(rows.filter(of_years).drop("changed"), master_path)
+    return years
+
+
+def rewrite_years(rows: DataFrame, master_path: str) -> None:
+    """Replace the partitions of the years in ``rows`` by these rows, once all are written."""
+    (rows.select(*SOIL_DATASET.fieldNames()).hint("rebalance", MASTER_PARTITION).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(MASTER_PARTITION).parquet(master_path))
+
+
 class ResumableLoad:
     """Append a load in recorded batches so that a restart neither loses nor repeats deliveries.
 
@@ -169,15 +213,22 @@ class ResumableLoad:
         return base.unionByName(batches)
 
 
+REVIEW_FORMAT = {"header": True, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+                 "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def export_for_review(spark: SparkSession, metadata: DataFrame, path: str) -> DataFrame:
     """Write all sample metadata as CSV with a header for hand correction; return what was written."""
     out = metadata.select("delivery_id", "SampleName_Lab", "SampleName_Field", "Protocol",
                           "SiteName", "EventName", "StartDate",
                           F.coalesce(F.col("EventName") == "TBD", F.lit(False)).alias("needs_review"))
-    options = {"header": True, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    out.write.mode("overwrite").options(**options).csv(path)
-    return (spark.read.options(**options)
+    out.write.mode("overwrite").options(**REVIEW_FORMAT).csv(path)
+    return read_reviewed(spark, path)
+
+
+def read_reviewed(spark: SparkSession, path: str) -> DataFrame:
+    """Sample metadata that was exported for review, edited or not."""
+    return (spark.read.options(**REVIEW_FORMAT)
             .schema("delivery_id string, SampleName_Lab string, SampleName_Field string, "
                     "Protocol string, SiteName string, EventName string, StartDate timestamp_ntz, "
                     "needs_review boolean").csv(path))

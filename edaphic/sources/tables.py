@@ -1,7 +1,8 @@
 """Input tables: expected schemas, reading with a schema check, and a bundle of all inputs.
 
 Every reader selects exactly the expected columns (so the Parquet scan prunes the rest) and casts
-each to its expected type; a missing column or an uncastable type fails the read.
+each to its expected type; a missing column or an uncastable type fails the read. Dates held as text are read as
+month/day/year or as ISO dates; text that is neither counts as null.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from edaphic.functions.values import parse_start_date
 from edaphic.session import checkpoint_root
 
 
@@ -84,6 +86,10 @@ def conform(df: DataFrame, schema: T.StructType, table: str = "table") -> DataFr
         if isinstance(field.dataType, T.ArrayType) != isinstance(have, T.ArrayType):
             raise SchemaMismatch(f"{table}.{field.name}: {have.simpleString()} is not "
                                  f"{field.dataType.simpleString()}")
+        if isinstance(have, T.StringType) and isinstance(field.dataType, T.TimestampNTZType):
+            columns.append(F.coalesce(parse_start_date(F.col(field.name)), F.col(field.name).try_cast(field.dataType))
+                           .alias(field.name))
+            continue
         columns.append(F.col(field.name).cast(field.dataType).alias(field.name))
     return df.select(*columns)
 

@@ -147,11 +147,7 @@ def test_workbooks_in_a_table_are_scanned_and_the_latest_is_loaded(spark):
     assert expected and sorted(map(str, jobs.load_workbook_tables(spark, tables).collect())) == sorted(map(str, expected))
 
 
-def test_value_to_text_and_dates(spark):
-    df = spark.createDataFrame([(7.0, "7/4/2024"), (6.25, "12/31/2023"), (None, "2024-07-04")],
-                               "v double, d string")
-    got = df.select(values.value_to_text(F.col("v")).alias("t"),
-                    values.parse_start_date(F.col("d")).alias("s")).collect()
-    assert [r.t for r in got] == ["7", "6.25", None]
-    assert [None if r.s is None else r.s.strftime("%Y-%m-%d") for r in got] == [
-        "2024-07-04", "2023-12-31", None]
+def test_month_day_year_dates(spark):
+    df = spark.createDataFrame([("7/4/2024",), ("12/31/2023",), ("2024-07-04",)], "d string")
+    got = [r.s for r in df.select(values.parse_start_date(F.col("d")).alias("s")).collect()]
+    assert [None if s is None else s.strftime("%Y-%m-%d") for s in got] == ["2024-07-04", "2023-12-31", None]
