@@ -141,12 +141,8 @@ def located_layouts(layouts: DataFrame, located: DataFrame) -> DataFrame:
     return layouts.join(located, ["delivery_id", "block_no"], "left")
 
 
-def extract_rows(current: DataFrame, located: DataFrame, lasts: DataFrame) -> DataFrame:
-    """Block rows with layout columns attached, via a bucketed range join.
-
-    Output: delivery_id, block_no, row_idx, lab_id, sample_id, readings, plus the layout columns
-    param_names, layout_style, delivery_style, nodata_token, roster_block, first_col.
-    """
+def rows_of_blocks(current: DataFrame, located: DataFrame, lasts: DataFrame) -> DataFrame:
+    """The sheet rows from each block's anchor to its end with the block's layout columns, via a bucketed range join."""
     spans = (located.filter(F.col("anchor_row").isNotNull() & F.col("end_row").isNotNull())
              .join(lasts, "delivery_id")
              .withColumn("span_end", F.least("end_row", "last_row"))
@@ -156,8 +152,17 @@ def extract_rows(current: DataFrame, located: DataFrame, lasts: DataFrame) -> Da
                  F.floor(F.col("span_end") / BUCKET_ROWS).cast("int")))))
     rows = current.select("delivery_id", "row_idx", "cells",
                           F.floor(F.col("row_idx") / BUCKET_ROWS).cast("int").alias("bucket"))
-    joined = (rows.join(spans, ["delivery_id", "bucket"])
-              .filter(F.col("row_idx").between(F.col("anchor_row"), F.col("end_row"))))
+    return (rows.join(spans, ["delivery_id", "bucket"])
+            .filter(F.col("row_idx").between(F.col("anchor_row"), F.col("end_row"))))
+
+
+def extract_rows(current: DataFrame, located: DataFrame, lasts: DataFrame) -> DataFrame:
+    """Block rows with layout columns attached.
+
+    Output: delivery_id, block_no, row_idx, lab_id, sample_id, readings, plus the layout columns
+    param_names, layout_style, delivery_style, nodata_token, roster_block, first_col.
+    """
+    joined = rows_of_blocks(current, located, lasts)
     lab = cell_at(F.col("cells"), F.col("first_col"))
     sample = harmonize_suffix(cell_at(F.col("cells"), F.col("first_col") + 1),
                               F.col("suffix_from"), F.col("suffix_to"))
@@ -210,6 +215,17 @@ def missing_anchors(located_layouts_df: DataFrame) -> DataFrame:
     return missing.unionByName(ranged).dropDuplicates(["delivery_id", "block_no"])
 
 
+def complete_blocks(current: DataFrame, located: DataFrame, lasts: DataFrame) -> DataFrame:
+    """delivery_id, block_no of the blocks of which every row is there. A block of an id_range sheet ends where the
+    sheet does, so it must also hold the last lab ID of its range."""
+    last_id = cell_at(F.col("cells"), F.col("first_col")) == F.concat("id_prefix", F.col("id_last").cast("string"))
+    counted = rows_of_blocks(current, located, lasts).groupBy("delivery_id", "block_no", "delivery_style", "anchor_row", "end_row").agg(
+        F.countDistinct("row_idx").alias("n"), F.max(last_id).alias("has_last"))
+    whole = F.col("n") == F.col("end_row") - F.col("anchor_row") + 1
+    return counted.filter(whole & ((F.col("delivery_style") != ID_RANGE) | F.coalesce("has_last", F.lit(False)))).select(
+        "delivery_id", "block_no")
+
+
 def row_count_mismatch(current: DataFrame, located_layouts_df: DataFrame,
                        extracted: DataFrame) -> DataFrame:
     """Declared versus present lab rows of each located non-id_range block."""

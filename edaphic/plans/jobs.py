@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from edaphic.operators import blocks as BL
 from edaphic.operators import identities as ID
+from edaphic.operators import inference as IN
 from edaphic.operators import master_stats as ST
 from edaphic.operators import models as MD
 from edaphic.operators import readings as RD
@@ -21,6 +22,7 @@ from edaphic.operators import samples as SM
 from edaphic.plans.load import ID_RANGE, LOAD_STYLES, REVIEWED, THREE_BLOCK, TWO_BLOCK, SoilLoad, first_error_report
 from edaphic.session import run_folder
 from edaphic.streaming import loads as SL
+from edaphic.streaming import partial as SP
 from edaphic.sources import exports as EX
 from edaphic.sources import master as MS
 from edaphic.sources import sheets as SH
@@ -91,6 +93,15 @@ def block_row_count_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     return BL.row_count_mismatch(load.current, load.located_layouts, load.extracted)
 
 
+def infer_sheet_layouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The blocks of every current sheet, each found without its own description; sheets without one are reported."""
+    load = _load(spark, base_dir)
+    found = IN.infer_layouts(load.current, load.located_layouts).checkpoint()
+    load.current.select("delivery_id").distinct().join(found, "delivery_id", "left_anti").write.parquet(
+        f"{run_folder(spark, 'inferred')}/sheets_without_blocks")
+    return found
+
+
 # -- samples ----------------------------------------------------------------------------------------
 def build_sample_roster(spark: SparkSession, base_dir: str) -> DataFrame:
     return _load(spark, base_dir).roster.select(
@@ -522,6 +533,13 @@ def stream_delivery_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     return runner.table()
 
 
+def stream_partial_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream sheet rows that may arrive in parts; return how far each delivery version came and what it loaded."""
+    runner = SP.PartialLoads(SoilTables(spark, base_dir), run_folder(spark, "stream-partial"))
+    runner.run(SL.sheet_stream(spark, base_dir, "lab_sheets"))
+    return runner.status()
+
+
 def stream_violation_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = SoilTables(spark, base_dir)
     runner = SL.ViolationAlerts(tables, run_folder(spark, "stream-alerts"))

@@ -89,17 +89,22 @@ def versioned(tables: SoilTables, sheets: DataFrame) -> SoilTables:
     keyed_layouts = (tables.sheet_layouts.join(versions, "delivery_id")
                      .withColumn("delivery_id", F.col("version_key"))
                      .drop("version_key", "received_at"))
-    return (tables.with_table("lab_sheets", keyed_sheets)
-            .with_table("sheet_layouts", keyed_layouts))
+    keyed_corrections = (tables.corrections.join(versions, "delivery_id")
+                         .withColumn("delivery_id", F.col("version_key")).drop("version_key", "received_at"))
+    return (tables.with_table("lab_sheets", keyed_sheets).with_table("sheet_layouts", keyed_layouts)
+            .with_table("metadata_corrections", keyed_corrections))
+
+
+def version_columns(key: str = "delivery_id") -> tuple:
+    """delivery_id and received_at of the key that ``versioned`` makes of them."""
+    parts = F.split(F.col(key), VERSION_SEP)
+    return parts[0].alias("delivery_id"), parts[1].cast("timestamp_ntz").alias("received_at")
 
 
 def version_violations(tables: SoilTables, sheets: DataFrame) -> DataFrame:
     """delivery_id, received_at, check_name, n_failing of each delivery version on its own."""
     counts = SoilLoad(versioned(tables, sheets)).violations
-    parts = F.split(F.col("delivery_id"), VERSION_SEP)
-    return counts.select(parts[0].alias("delivery_id"),
-                         parts[1].cast("timestamp_ntz").alias("received_at"),
-                         "check_name", "n_failing")
+    return counts.select(*version_columns(), "check_name", "n_failing")
 
 
 class ViolationAlerts:
