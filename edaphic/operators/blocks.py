@@ -8,8 +8,8 @@ Plan shape, chosen for sheets of any size and for one sheet that holds a large s
 
 * Anchor candidates come from one equi-join of (delivery_id, first_col, lab cell) against the layout's
   anchors; the sheet side carries only the lab cells at the delivery's own ``first_col``.
-* The chained search "first anchor at or below the previous block's end" follows steps from candidate to
-  candidate, twice as many with every pass.
+* The chained search "first anchor at or below the previous block's end" goes through the few candidates of a
+  sheet in order; in a sheet with very many it follows steps from candidate to candidate, twice as many with every pass.
 * Rows are assigned to blocks with a bucketed range join on (delivery_id, row_idx div BUCKET_ROWS),
   so no task ever receives a whole sheet.
 """
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from edaphic.functions.ids import cell_at, harmonize_suffix, lab_number
 
 BUCKET_ROWS = 64
+#: Sheets with at most so many rows that may be an anchor are searched in one expression each.
+FOLDED_CANDIDATES = 4_000
 ID_RANGE = "id_range"
 
 
@@ -82,30 +84,63 @@ def _next_candidates(nodes: DataFrame) -> DataFrame:
 def locate_chained(blocks: DataFrame, cands: DataFrame) -> DataFrame:
     """Anchors of non-id_range blocks: the least candidate at or after the previous block's end.
 
-    ``blocks`` has delivery_id, block_no, block_ord, n_rows. Every candidate knows which one the next
-    block would take after it. From the first block's anchor these steps are followed for one block, then
-    for two more, four more and so on, as each pass joins the steps with themselves; the number of passes
-    grows with the logarithm of the longest chain of blocks.
-    """
-    blocks = blocks.select("delivery_id", "block_no", "block_ord", "n_rows").checkpoint(eager=True)
+    ``blocks`` has delivery_id, block_no, block_ord, n_rows. A sheet with at most FOLDED_CANDIDATES candidates is
+    gone through block by block in one expression; larger sheets are searched by steps that double."""
+    blocks = blocks.select("delivery_id", "block_no", "block_ord", "n_rows")
     nodes = cands.join(blocks, ["delivery_id", "block_no"]).select(
         "delivery_id", "block_ord", "row_idx", "n_rows").checkpoint(eager=True)
+    large = (nodes.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > FOLDED_CANDIDATES)
+             .select("delivery_id").checkpoint(eager=True))
+    found = _fold_chains(nodes.join(large, "delivery_id", "left_anti"))
+    if not large.isEmpty():
+        found = found.unionByName(_double_chains(nodes.join(large, "delivery_id", "left_semi").checkpoint(eager=True)))
+    return (blocks.join(found.withColumnRenamed("row_idx", "anchor_row"), ["delivery_id", "block_ord"], "left")
+            .select("delivery_id", "block_no", "anchor_row", (F.col("anchor_row") + F.col("n_rows") - 1).alias("end_row")))
+
+
+def _fold_chains(nodes: DataFrame) -> DataFrame:
+    """delivery_id, block_ord, row_idx of each block's anchor, from each sheet's blocks in order."""
+    per_block = nodes.groupBy("delivery_id", "block_ord", "n_rows").agg(F.collect_list("row_idx").alias("rows"))
+    per_sheet = per_block.groupBy("delivery_id").agg(
+        F.array_sort(F.collect_list(F.struct("block_ord", "n_rows", "rows"))).alias("blocks"))
+    start = F.struct(F.lit(1).alias("block_ord"), F.lit(-1).alias("pos"),
+                     F.array().cast("array<struct<block_ord:int,row_idx:int>>").alias("found"))
+
+    def follow(state, block):
+        # A block without a candidate left, or without a row count, ends the chain: nothing lies at or after null.
+        row = F.when(block["block_ord"] == state["block_ord"],
+                     F.array_min(F.filter(block["rows"], lambda r: r >= state["pos"])))
+        anchor = F.struct(block["block_ord"].alias("block_ord"), row.alias("row_idx"))
+        return F.struct((state["block_ord"] + 1).alias("block_ord"), (row + block["n_rows"]).alias("pos"),
+                        F.when(row.isNotNull(), F.concat(state["found"], F.array(anchor))).otherwise(state["found"]).alias("found"))
+
+    return per_sheet.select("delivery_id", F.inline(F.aggregate("blocks", start, follow)["found"]))
+
+
+def _double_chains(nodes: DataFrame) -> DataFrame:
+    """As ``_fold_chains``, without bringing a sheet's candidates together.
+
+    Every candidate knows which one the next block would take after it. From the first block's anchor these steps
+    are followed for one block, then for two more, four more and so on, as each pass joins the steps with
+    themselves. The longest chain of blocks tells how many passes that takes, which is its logarithm."""
     place = ["delivery_id", "block_ord", "row_idx"]
     found = (nodes.filter(F.col("block_ord") == 1).groupBy("delivery_id", "block_ord")
-             .agg(F.min("row_idx").alias("row_idx")).checkpoint(eager=True))
+             .agg(F.min("row_idx").alias("row_idx")))
     steps = _next_candidates(nodes).checkpoint(eager=True)
-    while True:
+    longest = nodes.agg(F.max("block_ord")).first()[0] or 1
+    passes = (longest - 1).bit_length()
+    for done in range(1, passes + 1):
         further = found.join(steps, place).select(
-            "delivery_id", F.col("to_ord").alias("block_ord"), F.col("to_row").alias("row_idx")).checkpoint(eager=True)
-        if further.isEmpty():
+            "delivery_id", F.col("to_ord").alias("block_ord"), F.col("to_row").alias("row_idx"))
+        found = found.unionByName(further)
+        if done == passes:
             break
-        found = found.unionByName(further).checkpoint(eager=True)
+        found = found.checkpoint(eager=True)
         following = steps.select("delivery_id", F.col("block_ord").alias("to_ord"), F.col("row_idx").alias("to_row"),
                                  F.col("to_ord").alias("far_ord"), F.col("to_row").alias("far_row"))
         steps = steps.join(following, ["delivery_id", "to_ord", "to_row"]).select(
             *place, F.col("far_ord").alias("to_ord"), F.col("far_row").alias("to_row")).checkpoint(eager=True)
-    return (blocks.join(found.withColumnRenamed("row_idx", "anchor_row"), ["delivery_id", "block_ord"], "left")
-            .select("delivery_id", "block_no", "anchor_row", (F.col("anchor_row") + F.col("n_rows") - 1).alias("end_row")))
+    return found
 
 
 def locate_id_range(blocks: DataFrame, cands: DataFrame, lasts: DataFrame) -> DataFrame:

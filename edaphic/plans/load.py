@@ -63,7 +63,7 @@ class SoilLoad:
 
     @cached_property
     def layouts(self) -> DataFrame:
-        return BL.block_layouts(self.tables.sheet_layouts, self.current)
+        return BL.block_layouts(self.tables.sheet_layouts, self.current).checkpoint(eager=True)
 
     @cached_property
     def styles(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Searches that repeat until they are done: long chains of blocks and of linked nodes, stopped loads."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from edaphic.operators import blocks
@@ -11,7 +12,9 @@ from edaphic.sources import master as MS
 from edaphic.sources.tables import SoilTables
 
 
-def test_forty_blocks_that_share_an_anchor(spark):
+@pytest.mark.parametrize("folded", [blocks.FOLDED_CANDIDATES, 0])
+def test_forty_blocks_that_share_an_anchor(spark, monkeypatch, folded):
+    monkeypatch.setattr(blocks, "FOLDED_CANDIDATES", folded)
     rows = [3 + 5 * i for i in range(40)]
     layout = spark.createDataFrame([("d", i + 1, i + 1, 4) for i in range(41)],
                                    "delivery_id string, block_no int, block_ord int, n_rows int")
@@ -21,7 +24,9 @@ def test_forty_blocks_that_share_an_anchor(spark):
     assert found == {i + 1: (r, r + 3) for i, r in enumerate(rows)} | {41: (None, None)}
 
 
-def test_blocks_after_a_missing_one_are_missing(spark):
+@pytest.mark.parametrize("folded", [blocks.FOLDED_CANDIDATES, 0])
+def test_blocks_after_a_missing_one_are_missing(spark, monkeypatch, folded):
+    monkeypatch.setattr(blocks, "FOLDED_CANDIDATES", folded)
     layout = spark.createDataFrame([("d", 1, 1, 10), ("d", 2, 2, 5), ("d", 3, 3, 5)],
                                    "delivery_id string, block_no int, block_ord int, n_rows int")
     cands = spark.createDataFrame([("d", 1, 4), ("d", 2, 13), ("d", 3, 30)],
