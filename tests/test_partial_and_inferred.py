@@ -1,6 +1,5 @@
 """Deliveries that arrive in parts, and layouts found without a description."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from edaphic.operators.inference import infer_layouts
