@@ -44,9 +44,14 @@ WORD_PATTERN = regex.compile(
 #: others are cut by the tokenizer library itself.
 SETTLED = re.compile(r"[\x00-\u0557\u2000-\u206f\u20a0-\u20bf\u2100-\u214f\u3000-\u303f\u4e00-\u9fa5"
                      r"\uac00-\ud7a3]*")
-#: Two white-space characters in a row, or the character that marks cuts.
-SPACE_RUN = (r"[\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}"
-             r"\x{3000}]{2}|\x00")
+#: Everything that some Unicode version calls white space.
+SPACE = (r"\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}"
+         r"\x{3000}")
+#: White space in a row, before which a text is cut by ``SPACE_START``.
+SPACE_RUN = f"[{SPACE}]{{2}}"
+SPACE_START = f"([^{SPACE}])([\\t\\n\\r ])"
+#: The same cut for texts that hold the character that marks cuts.
+SPACE_START_POINT = re.compile(r"(?<=\S)(?=[\t\n\r ])")
 
 
 def default_folder() -> str:
@@ -62,10 +67,6 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-def has_space_run(texts: pa.StringArray) -> pa.BooleanArray:
-    return pc.match_substring_regex(texts, SPACE_RUN)
-
-
 class ByteBpe:
     """Vocabulary and merges of one tokenizer file."""
 
@@ -116,17 +117,21 @@ class ByteBpe:
         return found
 
     def words(self, texts: pa.StringArray) -> pa.ListArray:
-        """Each text cut where tokens never cross: before single spaces and around line ends, or into
-        pretokens where white space comes in runs. The words of a text put together are the text."""
-        marked = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n\0")
-        runs = np.asarray(has_space_run(texts))
-        if not runs.any():
-            return pc.split_pattern(marked, "\0")
-        cut = pa.array([self.pretokens(t) for t in texts.filter(pa.array(runs)).to_pylist()], pa.list_(pa.string()))
-        plain = pc.split_pattern(marked.filter(pa.array(~runs)), "\0")
-        order = np.empty(len(runs), np.int64)
-        order[np.concatenate([np.flatnonzero(~runs), np.flatnonzero(runs)])] = np.arange(len(runs))
-        return pa.concat_arrays([plain, cut]).take(pa.array(order))
+        """Each text cut where tokens of it or of any prefix never cross: before white space that follows
+        other characters, and after single line ends. The words of a text put together are the text."""
+        runs = pc.match_substring_regex(texts, SPACE_RUN)
+        marks = pc.match_substring(texts, "\0")
+        single = pc.replace_substring(pc.replace_substring(texts.filter(pc.invert(runs)), " ", "\0 "), "\n", "\0\n\0")
+        in_runs = pc.replace_substring_regex(texts.filter(runs), SPACE_START, "\\1\0\\2")
+        cut = pc.split_pattern(pa.concat_arrays([single, in_runs]), "\0")
+        runs, marks = np.asarray(runs), np.flatnonzero(marks)
+        if not runs.any() and not len(marks):
+            return cut
+        place = np.empty(len(runs), np.int64)
+        place[np.concatenate([np.flatnonzero(~runs), np.flatnonzero(runs)])] = np.arange(len(runs))
+        place[marks] = len(runs) + np.arange(len(marks))
+        marked = [SPACE_START_POINT.split(t) for t in texts.take(pa.array(marks)).to_pylist()]
+        return pa.concat_arrays([cut, pa.array(marked, pa.list_(pa.string()))]).take(pa.array(place))
 
     # Encoding
 

@@ -17,7 +17,7 @@ text is empty: its array is [0]. Columns other than the id and the text are not
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edaphic.llm.batches import WordTable, list_column, list_counts, text_slices, totals
-from edaphic.llm.byte_bpe import ByteBpe, has_space_run, load_bpe
+from edaphic.llm.byte_bpe import ByteBpe, load_bpe
 
 #: Pairs of tokens whose fit is remembered; a full table is emptied.
 PAIRS_KEPT = 1_000_000
@@ -146,11 +146,12 @@ class PrefixCounter:
         return len(self.bpe.encode_words([text])[0])
 
     def word_counts(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """As ``solve``, for words without white space in a row."""
+        """As ``solve``, for words as the encoder cuts them, some of which hold several pretokens."""
         cut = self.bpe.cut_words(words)
         special = self.bpe.special
         odd = {i: self.text_counts(cut[i]) for i, w in enumerate(words)
-               if "'" in w or ("<" in w and not special.keys().isdisjoint(cut[i]))}
+               if "'" in w or ("<" in w and not special.keys().isdisjoint(cut[i]))
+               or any(a.isspace() and b[0].isspace() for a, b in pairwise(cut[i]))}
         per_word = np.array([0 if i in odd else len(c) for i, c in enumerate(cut)], np.int64)
         values, lengths = self.table.expand(self.table.codes_of(
             [p for i, c in enumerate(cut) if i not in odd for p in c] if odd else list(chain.from_iterable(cut))))
@@ -180,27 +181,16 @@ def _counter(path: str) -> tuple[PrefixCounter, WordTable]:
 
 
 def prefix_counts(texts: pa.StringArray, counter: PrefixCounter, table: WordTable) -> pa.ListArray:
-    """For each text its counts, led by the 0 of the empty prefix.
-
-    Where white space comes in runs, a prefix's last word depends on the one before it; such texts are
-    counted one by one, all others from the table of words."""
-    runs = np.asarray(has_space_run(texts))
-    single = [counter.text_counts(counter.bpe.pretokens(t)) for t in texts.filter(pa.array(runs)).to_pylist()]
-    words = counter.bpe.words(texts.filter(pa.array(~runs)))
+    """For each text its counts, led by the 0 of the empty prefix."""
+    words = counter.bpe.words(texts)
     per_text = list_counts(words)
     values, lengths = table.expand(table.codes_of(words.flatten()))
     values += np.repeat(tokens_before(values, lengths, per_text), lengths)
-    sizes = np.empty(len(runs), np.int64)
-    sizes[~runs] = totals(lengths, per_text)
-    sizes[runs] = list(map(len, single))
+    sizes = totals(lengths, per_text)
     counts = np.zeros(int(sizes.sum()) + len(sizes), np.int32)
     inside = np.ones(len(counts), bool)
     inside[np.cumsum(sizes + 1) - sizes - 1] = False
-    from_table = np.repeat(~runs, sizes)
-    flat = np.empty(len(from_table), np.int32)
-    flat[from_table] = values
-    flat[~from_table] = list(chain.from_iterable(single))
-    counts[inside] = flat
+    counts[inside] = values
     return list_column(counts, sizes + 1)
 
 
