@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by hierarchical navigable small-world graphs.
 
 Equal vectors are one node with a number of copies. Nodes are dealt into shards by a hash, each with a graph
-of its own, and every shard is asked for the neighbours of every node. A search walks from the sparse top
-layer down to the full one, keeps a beam of the nearest nodes found, and then follows all neighbours that
-are near enough, so the beam doesn't limit how many are found. Each graph is audited once with
+of its own. Of every two shards, the nodes of one are looked up in the other's graph, and each shard's own
+nodes in its own, so every pair of nodes is looked for once and a link counts for both. A search walks from
+the sparse top layer down to the full one, keeps a beam of the nearest nodes found, and then follows all
+neighbours that are near enough, so the beam doesn't limit how many are found. Each graph is audited once with
 vectors that have neighbours in it; as long as the search misses some, its beam is doubled. A vector in a group
 so large that following its neighbours would take longer than a look at the whole shard gets that look. What is
 found counts only if the cosine, computed in double precision, reaches the threshold.
@@ -28,7 +29,6 @@ from edaphic.operators.components import component_labels
 MIN_COSINE = 0.95
 SHARDS = 8
 SHARD_NODES = 50_000
-BLOCK_NODES = 8192
 NEIGHBOURS = 16
 BUILD_BEAM = 32
 FIRST_BEAM = 16
@@ -242,8 +242,8 @@ def near_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, id_col: str =
              .agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies")).checkpoint())
     total = nodes.count()
     shards = max(SHARDS, -(-total // SHARD_NODES))
-    blocks = max(1, -(-total // BLOCK_NODES))
-    wide = nodes.withColumn("size", F.size("vector"))
+    wide = nodes.select("*", F.size("vector").alias("size"),
+                        F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard"))
 
     def build(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("node").sample(frac=1, random_state=1)
@@ -253,8 +253,7 @@ def near_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, id_col: str =
         packed = pickle.dumps((graph.layers, beam, exact, shard.node.to_numpy(), shard.copies.to_numpy()))
         return pd.DataFrame({"shard": [shard.shard.iloc[0]], "size": [shard["size"].iloc[0]], "graph": [packed]})
 
-    graphs = (wide.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int"))
-              .groupBy("shard", "size").applyInPandas(build, "shard int, size int, graph binary").checkpoint())
+    graphs = wide.groupBy("shard", "size").applyInPandas(build, "shard int, size int, graph binary").checkpoint()
 
     def search(key, graph: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if graph.empty or asked.empty:
@@ -263,23 +262,29 @@ def near_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE, id_col: str =
         near = NearGraph.__new__(NearGraph)
         near.layers, near.vectors = layers, exact.astype(np.float32)
         own = _unit(np.stack(asked.vector.to_numpy()))
-        ids, links, edges = asked.node.to_numpy(), np.zeros(len(own), np.int64), []
+        ids, weights, same = asked.node.to_numpy(), asked.copies.to_numpy(), key[0] == key[2]
+        links, links_to, edges = np.zeros(len(ids), np.int64), np.zeros(len(node), np.int64), []
         for q, at in near.neighbours(own.astype(np.float32), min_cosine - SLACK, beam):
+            if same:
+                q, at = q[ids[q] > node[at]], at[ids[q] > node[at]]
             kept = np.concatenate([np.einsum("nd,nd->n", own[q[i:i + 100_000]], exact[at[i:i + 100_000]]) >= min_cosine
-                                   for i in range(0, len(q), 100_000)] or [np.zeros(0, bool)]) & (ids[q] != node[at])
+                                   for i in range(0, len(q), 100_000)] or [np.zeros(0, bool)])
             q, at = q[kept], at[kept]
             links += np.bincount(q, weights=copies[at], minlength=len(ids)).astype(np.int64)
+            links_to += np.bincount(at, weights=weights[q], minlength=len(node)).astype(np.int64)
             edges.append(_forest(ids[q], node[at]))
         a, b = _forest(*map(np.concatenate, zip(*edges)))
         return pd.concat([pd.DataFrame({"a": ids, "b": ids, "n": links})[links > 0],
+                          pd.DataFrame({"a": node, "b": node, "n": links_to})[links_to > 0],
                           pd.DataFrame({"a": a, "b": b, "n": 0})[a != b]])
 
-    # Every block of nodes is compared with every shard, each pair being one task's work.
-    to_blocks = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    to_shards = (wide.withColumn("block", F.pmod(F.xxhash64("node", F.lit("block")), F.lit(blocks)).cast("int"))
-                 .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
-    key = ["shard", "size", "block"]
-    found = (to_blocks.groupBy(*key).cogroup(to_shards.groupBy(*key))
+    # One task's work is a pair of shards. Which of the two asks alternates, so that all ask and are asked alike.
+    asks = "filter(sequence(0, {n} - 1), other -> other = shard or (other {sign} shard) = ((other + shard) % 2 = 0))"
+    asked = graphs.withColumn("asker", F.explode(F.expr(asks.format(n=shards, sign="<"))))
+    asking = wide.select("node", "copies", "vector", "size", F.col("shard").alias("asker"),
+                         F.explode(F.expr(asks.format(n=shards, sign=">"))).alias("shard"))
+    key = ["shard", "size", "asker"]
+    found = (asked.groupBy(*key).cogroup(asking.groupBy(*key))
              .applyInPandas(search, "a bigint, b bigint, n bigint").checkpoint())
     linked = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     labels = component_labels(found.filter("a != b"))
