@@ -13,6 +13,7 @@ from edaphic.functions.values import CATEGORICAL_MINMAX, is_plain_decimal, nonde
 from edaphic.sources.master import dedupe
 
 QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
+QUANTILE_NAMES = ("p01", "p25", "p50", "p75", "p99")
 QUANTILE_ACCURACY = 10_000
 #: Ten times the error of an approximate quantile.
 MEDIAN_MARGIN = 0.001
@@ -69,9 +70,8 @@ def parameter_value_quantiles(master: DataFrame) -> DataFrame:
     q = F.percentile_approx("Min", list(QUANTILES), QUANTILE_ACCURACY)
     out = rows.groupBy("ParameterDataset", "UnitDataset").agg(F.count(F.lit(1)).alias("n"),
                                                                q.alias("q"))
-    names = ["p01", "p25", "p50", "p75", "p99"]
     return out.select("ParameterDataset", "UnitDataset", "n",
-                      *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
+                      *[F.col("q")[i].alias(n) for i, n in enumerate(QUANTILE_NAMES)])
 
 
 def distinct_samples(master: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from edaphic.streaming import partial as SP
 from edaphic.sources import exports as EX
 from edaphic.sources import master as MS
 from edaphic.sources import sheets as SH
+from edaphic.sources import summaries as SU
 from edaphic.sources import workbooks as WB
 from edaphic.sources.tables import SOIL_DATASET, SoilTables
 
@@ -419,7 +420,8 @@ def skip_loaded_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """As ``append_to_master``, without rows whose lineage the table has already."""
     load = _load(spark, base_dir)
     existing = load.tables.soil_dataset
-    return _appended(spark, MS.skip_loaded(load.load_all(), existing), existing, "skip")
+    loaded = MS.of_deliveries(existing, load.current)
+    return _appended(spark, MS.skip_loaded(load.load_all(), loaded), existing, "skip")
 
 
 def _appended(spark: SparkSession, rows: DataFrame, existing: DataFrame, label: str) -> DataFrame:
@@ -474,6 +476,15 @@ def relabel_master(spark: SparkSession, base_dir: str, master_path: str) -> Data
     return master
 
 
+def summarise_master(spark: SparkSession, master_path: str, summary_path: str) -> DataFrame:
+    """Quantiles of each parameter's readings in the master table at ``master_path``, from the summary kept at
+    ``summary_path``, which first takes in the rows appended since it was last asked."""
+    summary = SU.update_summary(spark, master_path, summary_path)
+    if summary is None:
+        summary = SU.sketched(MS.read_master(spark, master_path))
+    return SU.summary_quantiles(summary, dict(zip(ST.QUANTILE_NAMES, ST.QUANTILES)))
+
+
 # -- master-table analytics -------------------------------------------------------------------------
 def crosswalk_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     t = SoilTables(spark, base_dir)

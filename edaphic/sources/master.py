@@ -12,6 +12,8 @@ stopped part-way and restarted ends with every new row exactly once.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,10 @@ from edaphic.sources.tables import MASTER_ROWS, SOIL_DATASET, conform
 
 LINEAGE_KEY = ["delivery_id", "block_no", "row_idx", "col_idx"]
 MASTER_PARTITION = "YearSampled"
+#: Lets a reader skip row groups without a delivery where their dictionary of values has grown too large to keep.
+DELIVERY_FILTER = {"parquet.bloom.filter.enabled#delivery_id": "true"}
+#: Up to so many deliveries are looked for by name; a larger load reads the whole master table.
+FEW_DELIVERIES = 200
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:
@@ -44,7 +50,7 @@ def with_result_ids(rows: DataFrame, start_after: int, loaded_at=None) -> DataFr
 
 def write_master(rows: DataFrame, path: str, mode: str = "append") -> None:
     (rows.select(*SOIL_DATASET.fieldNames()).hint("rebalance", MASTER_PARTITION).write.mode(mode)
-     .partitionBy(MASTER_PARTITION).parquet(path))
+     .options(**DELIVERY_FILTER).partitionBy(MASTER_PARTITION).parquet(path))
 
 
 def append_batch(spark: SparkSession, rows: DataFrame, master_path: str) -> DataFrame:
@@ -66,6 +72,17 @@ def skip_loaded(rows: DataFrame, existing: DataFrame) -> DataFrame:
     return rows.join(existing.select(*LINEAGE_KEY).distinct(), LINEAGE_KEY, "left_anti")
 
 
+def of_deliveries(master: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The part of the master table that may hold rows of ``deliveries``, for use in ``skip_loaded``.
+
+    For a few deliveries that is their own rows, each found by an equality test, which Parquet answers per row
+    group from dictionaries and Bloom filters. For more it is the whole table."""
+    ids = [r[0] for r in deliveries.select("delivery_id").distinct().limit(FEW_DELIVERIES + 1).collect()]
+    if len(ids) > FEW_DELIVERIES:
+        return master
+    return master.filter(reduce(or_, [F.col("delivery_id") == i for i in ids], F.lit(False)))
+
+
 def seed_master(existing: DataFrame, master_path: str) -> None:
     """Copy an existing master table into a new folder (the source is never modified)."""
     write_master(existing, master_path, mode="overwrite")
@@ -151,7 +168,7 @@ def relabel_master(spark: SparkSession, master_path: str, crosswalk: DataFrame)
 def rewrite_years(rows: DataFrame, master_path: str) -> None:
     """Replace the partitions of the years in ``rows`` by these rows, once all are written."""
     (rows.select(*SOIL_DATASET.fieldNames()).hint("rebalance", MASTER_PARTITION).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(MASTER_PARTITION).parquet(master_path))
+     .options(**DELIVERY_FILTER).option("partitionOverwriteMode", "dynamic").partitionBy(MASTER_PARTITION).parquet(master_path))
 
 
 class ResumableLoad:
