@@ -12,6 +12,7 @@ stopped part-way and restarted ends with every new row exactly once.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
 
@@ -27,6 +28,8 @@ MASTER_PARTITION = "YearSampled"
 DELIVERY_FILTER = {"parquet.bloom.filter.enabled#delivery_id": "true"}
 #: Up to so many deliveries are looked for by name; a larger load reads the whole master table.
 FEW_DELIVERIES = 200
+#: Years whose files a task writes at the same time; rows of more years are sorted.
+OPEN_YEARS = 64
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:
@@ -48,9 +51,23 @@ def with_result_ids(rows: DataFrame, start_after: int, loaded_at=None) -> DataFr
                        *MASTER_ROWS.fieldNames(), stamp.alias("loaded_at"))
 
 
+@contextmanager
+def years_side_by_side(spark: SparkSession):
+    """Within it, a task writes the files of up to OPEN_YEARS years at once, so rows needn't be sorted by year."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, OPEN_YEARS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_master(rows: DataFrame, path: str, mode: str = "append") -> None:
-    (rows.select(*SOIL_DATASET.fieldNames()).hint("rebalance", MASTER_PARTITION).write.mode(mode)
-     .options(**DELIVERY_FILTER).partitionBy(MASTER_PARTITION).parquet(path))
+    """Each task writes its own rows of every year; gathering the rows of a year first would shuffle all of them."""
+    with years_side_by_side(rows.sparkSession):
+        (rows.select(*SOIL_DATASET.fieldNames()).write.mode(mode)
+         .options(**DELIVERY_FILTER).partitionBy(MASTER_PARTITION).parquet(path))
 
 
 def append_batch(spark: SparkSession, rows: DataFrame, master_path: str) -> DataFrame:

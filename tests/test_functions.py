@@ -61,3 +61,11 @@ def test_nondetect_limit(spark):
     df = spark.createDataFrame([("<0.5",), ("< 0.5",), (">100",), ("<",), ("<1.2.3",)], "v string")
     got = [r.l for r in df.select(values.nondetect_limit(F.col("v")).alias("l")).collect()]
     assert got == ["0.5", None, None, None, None]
+
+
+def test_cells_come_back_from_text(spark):
+    cells = [None, "null", 'a"\\b', "\u0001\t\n", "", "1e5", "é"]
+    rows = spark.createDataFrame([(cells,), ([],), (None,)], "cells array<string>")
+    moved = rows.select(values.as_text(F.col("cells")).alias("cells")).repartition(1)
+    got = [r[0] for r in moved.select(values.from_text(F.col("cells"))).collect()]
+    assert sorted(got, key=str) == sorted([cells, [], None], key=str)

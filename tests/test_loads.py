@@ -136,3 +136,12 @@ def test_flagged_nondetects_only_add_rows(spark, sf_small):
     ranged = {r.delivery_id for r in load.styles.filter("layout_style = 'id_range'").collect()}
     where = MASTER_ROWS.fieldNames().index("delivery_id")
     assert all(row[position] == "<" for row in more - plain if row[where] not in ranged)
+
+
+def test_readings_are_neither_joined_nor_stored(spark):
+    """A block row becomes about ten readings, so what needs a join is joined to the block row."""
+    load = SoilLoad(fixtures.tables(spark))
+    for readings in (load.with_metadata, load.considered, load.orphans):
+        plan = readings._jdf.queryExecution().optimizedPlan().toString()
+        above = plan[:plan.index("Generate")]
+        assert "Join" not in above and "Repartition" not in above
