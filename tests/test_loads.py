@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from edaphic.plans.load import SoilLoad
 from edaphic.session import run_folder
 from edaphic.sources import master as MS
+from edaphic.sources.sheets import current_sheet
 from edaphic.sources.tables import MASTER_ROWS, SoilTables
 from edaphic.streaming import loads as SL
 from tests import fixtures
@@ -145,3 +146,13 @@ def test_readings_are_neither_joined_nor_stored(spark):
         plan = readings._jdf.queryExecution().optimizedPlan().toString()
         above = plan[:plan.index("Generate")]
         assert "Join" not in above and "Repartition" not in above
+
+
+def test_only_deliveries_with_repeated_rows_are_gathered(spark):
+    stamp = "timestamp_ntz'2024-01-01 00:00:00'"
+    sheets = spark.sql(f"""select d delivery_id, cast(r as int) row_idx, array(concat(d, r)) cells, 'S' sheet_name, 'f' source_file,
+                           {stamp} received_at from values ('a', 0), ('a', 1), ('b', 0), ('b', 0), ('b', 70) t(d, r)""")
+    current = current_sheet(sheets)
+    assert _bag(current, ["delivery_id", "row_idx"]) == Counter({("a", 0): 1, ("a", 1): 1, ("b", 0): 1, ("b", 70): 1})
+    plan = current._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" not in plan[:plan.index("Aggregate")]
