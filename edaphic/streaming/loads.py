@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edaphic.plans.load import SoilLoad
+from edaphic.session import rows_with_keys
 from edaphic.sources.master import path_exists
 from edaphic.sources.tables import LAB_SHEETS, MASTER_ROWS, SoilTables
 
@@ -50,16 +52,13 @@ class StreamingLoad:
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
         seen = self._progress().filter(F.col("epoch") != epoch).select("delivery_id", "received_at")
         versions = batch.select("delivery_id", "received_at").distinct()
-        fresh = versions.join(seen, ["delivery_id", "received_at"], "left_anti")
         newest_seen = seen.groupBy("delivery_id").agg(F.max("received_at").alias("seen_at"))
-        fresh = (fresh.join(newest_seen, "delivery_id", "left")
-                 .filter(F.col("seen_at").isNull() | (F.col("received_at") > F.col("seen_at")))
-                 .drop("seen_at"))
-        rows = batch.join(fresh, ["delivery_id", "received_at"], "left_semi")
+        fresh = (versions.join(newest_seen, "delivery_id", "left")
+                 .filter(F.col("seen_at").isNull() | (F.col("received_at") > F.col("seen_at"))))
+        rows = rows_with_keys(batch, fresh, ["delivery_id", "received_at"])
         load = SoilLoad(self.tables.with_table("lab_sheets", rows))
         version = load.current.select("delivery_id", "received_at").distinct()
-        loaded = load.load_all().join(version, "delivery_id")
-        loaded.write.mode("overwrite").parquet(f"{self.out}/rows/epoch={epoch}")
+        load.load_all().write.mode("overwrite").parquet(f"{self.out}/rows/epoch={epoch}")
         load.violations.write.mode("overwrite").parquet(f"{self.out}/violations/epoch={epoch}")
         load.considered.filter(F.col("outcome") == "rejected").write.mode("overwrite").parquet(f"{self.out}/rejects/epoch={epoch}")
         (version.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite")
@@ -75,10 +74,10 @@ class StreamingLoad:
         """Master rows of each delivery's latest loaded version."""
         if not path_exists(self.spark, f"{self.out}/rows"):
             return self.spark.createDataFrame([], MASTER_ROWS)
-        latest = self._progress().groupBy("delivery_id").agg(F.max("received_at").alias("received_at"))
-        rows = self.spark.read.parquet(f"{self.out}/rows")
-        return rows.join(latest, ["delivery_id", "received_at"], "left_semi").select(
-            *MASTER_ROWS.fieldNames())
+        # An epoch loads one version of a delivery at most, so the epoch tells a row's version.
+        latest = self._progress().groupBy("delivery_id").agg(F.max_by("epoch", "received_at").alias("epoch"))
+        rows = self.spark.read.schema(T.StructType([*MASTER_ROWS.fields, T.StructField("epoch", T.LongType())])).parquet(f"{self.out}/rows")
+        return rows_with_keys(rows, latest, ["delivery_id", "epoch"]).select(*MASTER_ROWS.fieldNames())
 
 
 def versioned(tables: SoilTables, sheets: DataFrame) -> SoilTables:

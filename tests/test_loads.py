@@ -3,7 +3,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from edaphic.plans.load import SoilLoad
-from edaphic.session import run_folder
+from edaphic.session import rows_with_keys, run_folder
 from edaphic.sources import master as MS
 from edaphic.sources.sheets import current_sheet
 from edaphic.sources.tables import MASTER_ROWS, SoilTables
@@ -148,6 +148,13 @@ def test_readings_are_neither_joined_nor_stored(spark):
         assert "Join" not in above and "Repartition" not in above
 
 
+def test_rows_with_keys_looks_for_either_side(spark):
+    rows = spark.createDataFrame([(i, i % 5 if i else None) for i in range(20)], "id int, key int")
+    for wanted in ([1], [1, 2, 3, 4], [0, 1, 2, 3, 4, 7], []):
+        keys = spark.createDataFrame([(k,) for k in [*wanted, None]], "key int")
+        assert {r.id for r in rows_with_keys(rows, keys, ["key"]).collect()} == {i for i in range(1, 20) if i % 5 in wanted}
+
+
 def test_only_deliveries_with_repeated_rows_are_gathered(spark):
     stamp = "timestamp_ntz'2024-01-01 00:00:00'"
     sheets = spark.sql(f"""select d delivery_id, cast(r as int) row_idx, array(concat(d, r)) cells, 'S' sheet_name, 'f' source_file,
