@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edaphic.sources.tables import MASTER_ROWS, SOIL_DATASET, conform
+from edaphic.operators.readings import FIRST_READING, pack_rows, unpack_rows
+from edaphic.session import rows_with_keys, stored
 
 LINEAGE_KEY = ["delivery_id", "block_no", "row_idx", "col_idx"]
 MASTER_PARTITION = "YearSampled"
@@ -85,11 +87,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def skip_loaded(rows: DataFrame, existing: DataFrame) -> DataFrame:
-    """Rows whose lineage is not already in the master table, so a rerun appends nothing."""
+    """Rows whose lineage is not already in the master table, so a rerun appends nothing. Block rows that weren't taken
+    apart into readings lose the readings that it has, which moves a tenth as many rows."""
+    if "readings" in rows.columns:
+        return _without_loaded(rows, existing)
     return rows.join(existing.select(*LINEAGE_KEY).distinct(), LINEAGE_KEY, "left_anti")
 
 
 def of_deliveries(master: DataFrame, deliveries: DataFrame) -> DataFrame:
+def _without_loaded(block_rows: DataFrame, existing: DataFrame) -> DataFrame:
+    row = LINEAGE_KEY[:3]
+    loaded = stored(existing.join(stored(block_rows.select("delivery_id").distinct(), "deliveries"), "delivery_id", "left_semi")
+                    .groupBy(*row).agg(F.collect_set("col_idx").alias("_loaded")), "loaded-readings")
+    rows = unpack_rows(pack_rows(block_rows).join(loaded, row, "left"))
+    left = F.transform("readings", lambda value, i: F.when(~F.array_contains("_loaded", i + FIRST_READING), value))
+    return rows.withColumn("readings", F.when(F.col("_loaded").isNull(), F.col("readings")).otherwise(left)).drop("_loaded")
+
+
     """The part of the master table that may hold rows of ``deliveries``, for use in ``skip_loaded``.
 
     For a few deliveries that is their own rows, each found by an equality test, which Parquet answers per row
