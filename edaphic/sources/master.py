@@ -126,7 +126,7 @@ def replace_deliveries(existing: DataFrame, new_rows: DataFrame, loaded: DataFra
     ``loaded`` lists the deliveries that were loaded (not held back); their old rows are replaced by
     the new rows, while every other delivery keeps its rows.
     """
-    ids = loaded.select("delivery_id").distinct()
+    ids = stored(existing.select("delivery_id").distinct().join(loaded, "delivery_id", "left_semi"), "replaced-deliveries")
     kept = existing.join(ids, "delivery_id", "left_anti")
     replaced = (existing.join(ids, "delivery_id", "left_semi").groupBy("delivery_id")
                 .agg(F.count(F.lit(1)).alias("replaced_rows")))
