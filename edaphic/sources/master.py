@@ -12,6 +12,7 @@ stopped part-way and restarted ends with every new row exactly once.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from functools import reduce
 from operator import or_
@@ -20,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edaphic.sources.tables import MASTER_ROWS, SOIL_DATASET, conform
 from edaphic.operators.readings import FIRST_READING, pack_rows, unpack_rows
 from edaphic.session import rows_with_keys, stored
+from edaphic.sources.tables import MASTER_ROWS, SOIL_DATASET, conform
 
 LINEAGE_KEY = ["delivery_id", "block_no", "row_idx", "col_idx"]
 MASTER_PARTITION = "YearSampled"
@@ -94,7 +95,6 @@ def skip_loaded(rows: DataFrame, existing: DataFrame) -> DataFrame:
     return rows.join(existing.select(*LINEAGE_KEY).distinct(), LINEAGE_KEY, "left_anti")
 
 
-def of_deliveries(master: DataFrame, deliveries: DataFrame) -> DataFrame:
 def _without_loaded(block_rows: DataFrame, existing: DataFrame) -> DataFrame:
     row = LINEAGE_KEY[:3]
     loaded = stored(existing.join(stored(block_rows.select("delivery_id").distinct(), "deliveries"), "delivery_id", "left_semi")
@@ -104,6 +104,7 @@ def _without_loaded(block_rows: DataFrame, existing: DataFrame) -> DataFrame:
     return rows.withColumn("readings", F.when(F.col("_loaded").isNull(), F.col("readings")).otherwise(left)).drop("_loaded")
 
 
+def of_deliveries(master: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The part of the master table that may hold rows of ``deliveries``, for use in ``skip_loaded``.
 
     For a few deliveries that is their own rows, each found by an equality test, which Parquet answers per row
@@ -230,21 +231,20 @@ class ResumableLoad:
             seed_master(existing, f"{self.root}/base")
 
     def run(self, rows: DataFrame, deliveries: DataFrame, n_batches: int = 1,
-            stop_after: int | None = None) -> None:
+            stop_after: int | None = None, finish: Callable[[DataFrame], DataFrame] = lambda part: part) -> None:
         """Load ``rows`` for the ``deliveries`` not yet committed, in ``n_batches`` batches.
 
-        ``stop_after`` stops after that many batches, as an interruption would.
+        ``finish`` makes master rows of a batch's rows, if they aren't that already. ``stop_after`` stops after that many batches, as an interruption would.
         """
         done = self.progress().select("delivery_id")
         todo = deliveries.select("delivery_id").distinct().join(done, "delivery_id", "left_anti")
-        todo = todo.withColumn("batch", F.pmod(F.xxhash64("delivery_id"), F.lit(n_batches)))
+        todo = stored(todo.withColumn("batch", F.pmod(F.xxhash64("delivery_id"), F.lit(n_batches))), "to-load")
         for batch in range(n_batches):
             if stop_after is not None and batch >= stop_after:
                 return
             ids = todo.filter(F.col("batch") == batch).select("delivery_id")
             batch_id = uuid.uuid4().hex
-            part = rows.join(ids, "delivery_id", "left_semi")
-            new = with_result_ids(part, max_result_id(self.table()))
+            new = with_result_ids(finish(rows_with_keys(rows, ids, ["delivery_id"])), self._last_result_id())
             write_master(new, f"{self.root}/batches/batch_id={batch_id}", mode="overwrite")
             (ids.withColumn("batch_id", F.lit(batch_id)).write.mode("append")
              .parquet(self.progress_path))
@@ -253,12 +253,17 @@ class ResumableLoad:
         base = read_master(self.spark, f"{self.root}/base")
         if not path_exists(self.spark, f"{self.root}/batches"):
             return base
-        committed = self.progress().select("batch_id", "delivery_id").distinct()
+        committed = rows_with_keys(self._batches(), self.progress(), ["batch_id", "delivery_id"])
+        return base.unionByName(committed.select(*SOIL_DATASET.fieldNames()))
+
+    def _batches(self) -> DataFrame:
+        """The rows of all batches, also those that don't count."""
         batch_schema = T.StructType(SOIL_DATASET.fields + [T.StructField("batch_id", T.StringType())])
-        batches = (self.spark.read.schema(batch_schema)
-                   .parquet(f"{self.root}/batches")
-                   .join(committed, ["batch_id", "delivery_id"], "left_semi").select(*SOIL_DATASET.fieldNames()))
-        return base.unionByName(batches)
+        return self.spark.read.schema(batch_schema).parquet(f"{self.root}/batches")
+
+    def _last_result_id(self) -> int:
+        written = self._batches() if path_exists(self.spark, f"{self.root}/batches") else None
+        return max(max_result_id(read_master(self.spark, f"{self.root}/base")), max_result_id(written))
 
 
 REVIEW_FORMAT = {"header": True, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",

@@ -148,6 +148,23 @@ def test_readings_are_neither_joined_nor_stored(spark):
         assert "Join" not in above and "Repartition" not in above
 
 
+def test_skipping_and_resuming_work_on_block_rows(spark):
+    load = SoilLoad(fixtures.tables(spark))
+    everything = load.load_all()
+    loaded = everything.filter("block_no = 1 and col_idx = 2")
+    fresh = load.of_rows(MS.skip_loaded(load.considered_rows, loaded))
+    left = MS.skip_loaded(everything, loaded).select(*MASTER_ROWS.fieldNames())
+    assert _bag(fresh) == _bag(left) != _bag(everything)
+    assert not _bag(load.of_rows(MS.skip_loaded(load.considered_rows, everything)))
+
+    resumable = MS.ResumableLoad(spark, run_folder(spark, "test-block-rows"))
+    resumable.start(MS.with_result_ids(everything.limit(0), 0))
+    deliveries = everything.select("delivery_id")
+    resumable.run(load.considered_rows, deliveries, n_batches=2, stop_after=1, finish=load.of_rows)
+    resumable.run(load.considered_rows, deliveries, n_batches=2, finish=load.of_rows)
+    assert _bag(resumable.table().select(*MASTER_ROWS.fieldNames())) == _bag(everything)
+
+
 def test_rows_with_keys_looks_for_either_side(spark):
     rows = spark.createDataFrame([(i, i % 5 if i else None) for i in range(20)], "id int, key int")
     for wanted in ([1], [1, 2, 3, 4], [0, 1, 2, 3, 4, 7], []):
