@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from edaphic.functions import values as V
 from edaphic.operators.master_stats import numeric_rows
+from edaphic.session import stored
 from edaphic.sources.master import dedupe
 
 # The twelve soil texture classes of the USDA texture triangle, lower case.
@@ -138,7 +139,7 @@ MAD_SCALE = 1.4826
 
 def reading_profiles(master: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per (SiteName, ParameterDataset) and per ParameterDataset: median, MAD-based spread, n."""
-    rows = numeric_rows(dedupe(master)).select("SiteName", "ParameterDataset", "Min")
+    rows = stored(numeric_rows(dedupe(master)).select("SiteName", "ParameterDataset", "Min"), "master-readings")
 
     def profile(keys):
         med = rows.groupBy(*keys).agg(F.percentile_approx("Min", 0.5, accuracy).alias("median"),
@@ -154,14 +155,27 @@ def reading_profiles(master: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return site, overall
 
 
-def score_readings(new_rows: DataFrame, master: DataFrame, threshold: float = ANOMALY_SCORE
-                   ) -> DataFrame:
+def site_histories(site: DataFrame) -> DataFrame:
+    """SiteName and ``history``, a map from each parameter to the site's profile of it. Block rows that have it before
+    they are taken apart into readings spare ``score_readings`` a join with ten times as many rows."""
+    entry = F.struct("ParameterDataset", F.struct("median", "mad", "n"))
+    return site.dropna(subset=["SiteName", "ParameterDataset"]).groupBy("SiteName").agg(
+        F.map_from_entries(F.collect_list(entry)).alias("history"))
+
+
+def score_readings(new_rows: DataFrame, master: DataFrame, threshold: float = ANOMALY_SCORE,
+                   profiles: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Robust z-score of each new numeric reading against its site's history, pooled with that of the
-    parameter at all sites; the more readings a site has, the more its own history counts."""
-    site, overall = reading_profiles(master)
+    parameter at all sites; the more readings a site has, the more its own history counts. ``new_rows`` may have the
+    ``history`` of their site from ``site_histories``, and ``profiles`` be the master table's, if they are known."""
+    site, overall = profiles or reading_profiles(master)
     rows = numeric_rows(new_rows)
-    joined = (rows.join(site, ["SiteName", "ParameterDataset"], "left")
-              .join(overall, "ParameterDataset", "left"))
+    if "history" in rows.columns:
+        profile = F.try_element_at("history", F.col("ParameterDataset"))
+        rows = rows.withColumns({name: profile[name] for name in ("median", "mad", "n")}).drop("history")
+    else:
+        rows = rows.join(site, ["SiteName", "ParameterDataset"], "left")
+    joined = rows.join(stored(overall, "parameter-profiles"), "ParameterDataset", "left")
     own = F.coalesce(F.col("n"), F.lit(0)) / (F.coalesce(F.col("n"), F.lit(0)) + PRIOR_READINGS)
 
     def pooled(site_value: str, parameter_value: str):

@@ -3,6 +3,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from edaphic.plans.load import SoilLoad
+from edaphic.operators import models as MD
 from edaphic.session import rows_with_keys, run_folder
 from edaphic.sources import master as MS
 from edaphic.sources.sheets import current_sheet
@@ -172,6 +173,14 @@ def test_rows_with_keys_looks_for_either_side(spark):
         assert {r.id for r in rows_with_keys(rows, keys, ["key"]).collect()} == {i for i in range(1, 20) if i % 5 in wanted}
 
 
+def test_site_histories_score_like_a_join(spark):
+    load = SoilLoad(fixtures.tables(spark))
+    master = MS.with_result_ids(load.master_rows(), 0).checkpoint()
+    profiles = MD.reading_profiles(master)
+    with_sites = load.master_rows_with_sites(MD.site_histories(profiles[0]))
+    assert _bag(MD.score_readings(with_sites, master, profiles=profiles)) == _bag(MD.score_readings(load.master_rows(), master))
+
+
 def test_only_deliveries_with_repeated_rows_are_gathered(spark):
     stamp = "timestamp_ntz'2024-01-01 00:00:00'"
     sheets = spark.sql(f"""select d delivery_id, cast(r as int) row_idx, array(concat(d, r)) cells, 'S' sheet_name, 'f' source_file,
