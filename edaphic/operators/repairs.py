@@ -15,33 +15,36 @@ from edaphic.operators.blocks import ID_RANGE
 SAMPLE_KEY = ["delivery_id", "SampleName_Lab", "SampleName_Field"]
 UPLAND, WETLAND = "upland", "wetland"
 MAX_DAYS = 7
+#: Characters left out of a text at a time to find similar ones. More make fewer keys, and more texts to compare for each.
+GAP = 3
 REVIEWED = "reviewed"
 
 
-def _shortened(text: Column) -> Column:
-    """(position, text without the character there) for each character; positions count from 1."""
-    at = F.when(F.char_length(text) > 0, F.sequence(F.lit(1), F.char_length(text))).otherwise(F.array().cast("array<int>"))
-    return F.transform(at, lambda i: F.struct(
-        i.alias("at"), F.concat(text.substr(F.lit(1), i - 1), text.substr(i + 1, F.char_length(text))).alias("rest")))
+def _gap_keys(text: Column, length: Column) -> Column:
+    """The text with GAP characters left out, for each place where that can be, with ``length`` and the place. A text of
+    ``length`` + 1 characters loses one more. Texts that one change makes equal share the key whose gap hides it."""
+    longer = F.char_length(text) - length
+    places = F.when(length >= 0, F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), F.lit(GAP))).otherwise(
+        F.array().cast("array<int>"))
+    return F.transform(places, lambda at: F.concat(
+        length.cast("string"), F.lit(":"), at.cast("string"), F.lit(":"), text.substr(F.lit(1), at),
+        text.substr(F.least(at + GAP, length) + longer + 1, F.char_length(text) + 1)))
 
 
-def _edit_keys(text: str, whole: str, shorter: str) -> Column:
-    """Keys that two texts share exactly if one change turns one into the other, or if they are equal. A replaced
-    character leaves the same rest at the same place; an inserted one leaves the other text."""
-    rests = _shortened(F.col(text))
-    return F.concat(F.transform(rests, lambda r: F.concat(F.lit("r"), r["at"].cast("string"), F.lit(":"), r["rest"])),
-                    F.transform(rests, lambda r: F.concat(F.lit(shorter), r["rest"])),
-                    F.array(F.concat(F.lit(whole), F.col(text))))
+def _edit_keys(text: str) -> Column:
+    """Keys of a text beside others of its length or one character more, and beside those of one less."""
+    length = F.char_length(F.col(text))
+    return F.concat(_gap_keys(F.col(text), length), _gap_keys(F.col(text), length - 1))
 
 
 def one_edit_apart(asked: DataFrame, known: DataFrame) -> DataFrame:
     """Pairs of ``asked.text`` and ``known.suggestion`` that inserting, removing or replacing one character makes
-    equal, for equal ``kind``. An equality join on texts with a character left out, not a comparison of all pairs."""
-    left = asked.select("kind", "text").distinct().select(
-        "kind", "text", F.explode(F.array_distinct(_edit_keys("text", "a:", "b:"))).alias("key"))
+    equal, for equal ``kind``. Only texts that share a key are compared, which an equality join finds."""
+    left = asked.select("kind", "text").distinct().select("kind", "text", F.explode(_edit_keys("text")).alias("key"))
     right = known.select("kind", "suggestion").distinct().select(
-        "kind", "suggestion", F.explode(F.array_distinct(_edit_keys("suggestion", "b:", "a:"))).alias("key"))
-    return left.join(right, ["kind", "key"]).filter("text != suggestion").select("kind", "text", "suggestion").distinct()
+        "kind", "suggestion", F.explode(_edit_keys("suggestion")).alias("key"))
+    return (left.join(right, ["kind", "key"]).filter(F.levenshtein("text", "suggestion") == 1)
+            .select("kind", "text", "suggestion").distinct())
 
 
 def suggest_sample_ids(unresolved: DataFrame, styles: DataFrame, upland_events: DataFrame, wetland: DataFrame) -> DataFrame:

@@ -33,6 +33,16 @@ def test_ids_one_edit_apart_equal_a_comparison_of_all_pairs(spark):
     assert sorted((r.text, r.suggestion) for r in found.collect()) == sorted((a, k) for a in asked for k in known if _distance_is_one(a, k))
 
 
+def test_long_ids_one_edit_apart_are_found_by_few_keys(spark):
+    rng = random.Random(5)
+    known = ["".join(rng.choices("ab_1", k=rng.randint(6, 20))) for _ in range(40)]
+    asked = [k[:i] + c + k[i + n:] for k in known for i in (0, len(k) // 2, len(k) - 1, len(k)) for c, n in (("", 1), ("é", 0), ("é", 1), ("é", 2))]
+    texts = spark.createDataFrame([("x", a) for a in asked], "kind string, text string")
+    found = repairs.one_edit_apart(texts, spark.createDataFrame([("x", k) for k in known], "kind string, suggestion string"))
+    assert {(r.text, r.suggestion) for r in found.collect()} == {(a, k) for a in asked for k in known if _distance_is_one(a, k)}
+    assert texts.filter(F.size(repairs._edit_keys("text")) > F.char_length("text") + 2).isEmpty()
+
+
 def test_suggested_sample_ids(spark):
     key = "delivery_id string, SampleName_Lab string, SampleName_Field string, SiteName string"
     unresolved = spark.createDataFrame([("d", "L1", "ABCD_001_20240705_CM", "ABCD_001"), ("d", "L2", "ABCD_001-W12345 ", "ABCD_001"),
