@@ -189,3 +189,10 @@ def test_only_deliveries_with_repeated_rows_are_gathered(spark):
     assert _bag(current, ["delivery_id", "row_idx"]) == Counter({("a", 0): 1, ("a", 1): 1, ("b", 0): 1, ("b", 70): 1})
     plan = current._jdf.queryExecution().optimizedPlan().toString()
     assert "Repartition" not in plan[:plan.index("Aggregate")]
+
+
+def test_load_of_one_style_reads_only_its_deliveries(spark):
+    load = SoilLoad(fixtures.tables(spark))
+    part = load.of_styles(["id_range"])
+    assert {r.delivery_id for r in part.current.select("delivery_id").distinct().collect()} == {"edd-2021-000-000003"}
+    assert _bag(part.load_all()) == _bag(load.style_load("id_range")) != Counter()
