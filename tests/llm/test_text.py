@@ -78,6 +78,14 @@ def test_language_is_found_and_others_are_rejected(spark, rng):
     assert {r.lang_pred for r in language.identify_language(docs, nothing).collect()} == {"und"}
 
 
+def test_all_labelled_texts_teach_toxicity(spark, rng):
+    # "grimble" is made up and stands for an insult. Only two texts of each label give the starting weights.
+    rows = [(i, _sentence(rng, "en", 30) + (" grimble" if i % 2 else ""), "en", i % 2) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), language.fit_languages(docs), per_label=2)
+    assert toxicity.score_toxicity(docs, model).join(docs, "doc_id").filter("predicted != toxic").count() <= 6
+
+
 def test_toxic_words_are_learned(spark, rng):
     # "grimble" and "frondle" are made up and stand for insults.
     def text(lang, bad):
