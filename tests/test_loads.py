@@ -6,7 +6,7 @@ from edaphic.plans.load import SoilLoad
 from edaphic.operators import models as MD
 from edaphic.session import rows_with_keys, run_folder
 from edaphic.sources import master as MS
-from edaphic.sources.sheets import current_sheet
+from edaphic.sources.sheets import current_sheet, repeated_deliveries
 from edaphic.sources.tables import MASTER_ROWS, SoilTables
 from edaphic.streaming import loads as SL
 from tests import fixtures
@@ -191,6 +191,23 @@ def test_only_deliveries_with_repeated_rows_are_gathered(spark):
     assert "Repartition" not in plan[:plan.index("Aggregate")]
 
 
+def test_repeated_rows_are_found_from_a_number_for_each_stretch(spark):
+    rows = [("a", i) for i in range(200)] + [("b", i) for i in (63, 64, 127)] + [("c", i) for i in (63, 64, 127, 63)] + [("d", 0), ("d", 128), ("d", 128)]
+    found = repeated_deliveries(spark.createDataFrame(rows, "delivery_id string, row_idx int"))
+    assert {r.delivery_id for r in found.collect()} == {"c", "d"}
+    shuffled = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [delivery_id" in shuffled and "row_idx#" not in shuffled.split("Aggregate")[1]
+
+
+def test_nothing_of_a_held_back_delivery_is_moved_but_its_audit(spark):
+    load = SoilLoad(fixtures.tables(spark))
+    held = load.considered.filter("delivery_id = 'edd-2024-000-000002'").collect()
+    assert {(r.row_idx, r.col_idx, r.ParameterRaw, r.outcome, r.Value) for r in held} == {
+        (0, 2, "pH (1:1)", "held_back", ""), (0, 3, "Lime_Class", "held_back", "")}
+    assert load.loadable_rows.filter("delivery_id = 'edd-2024-000-000002'").isEmpty()
+    assert _bag(load.of_rows(load.loadable_rows)) == _bag(load.load_all()) != Counter()
+
+
 def test_load_of_one_style_reads_only_its_deliveries(spark):
     load = SoilLoad(fixtures.tables(spark))
     part = load.of_styles(["id_range"])
