@@ -3,6 +3,7 @@
 Every ID, reading and date here is made up for the tests."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from edaphic.plans.load import SoilLoad
 from edaphic.session import run_folder
 from edaphic.sources import master as MS
 from edaphic.sources import sheets as SH
-from edaphic.sources.tables import TABLE_SCHEMAS
+from edaphic.sources.tables import TABLE_SCHEMAS, SoilTables
 from edaphic.streaming import loads as SL
 from tests import fixtures
 
@@ -65,6 +66,16 @@ def test_readings_before_the_first_refused_one(load):
         (THREE, 1, "6.0"), (THREE, 2, "1.5"), (THREE, 3, "Loam"), (D1, 1, "6.5"), (D1, 2, "1.2")]
 
 
+def test_rows_behind_a_first_error_are_left_out_before_samples_are_joined(spark, load, sf_small):
+    for each in (load, SoilLoad(SoilTables(spark, sf_small))):
+        candidates = each.candidate_rows(each.metadata)
+        assert Counter(each.loaded_until_first_error().collect()) == Counter(each.until_first_error(candidates).collect()) != Counter()
+        report = each.first_error_report().select("delivery_id", "block_no", F.struct("col_idx", "row_idx").alias("first_bad"))
+        assert Counter(report.collect()) == Counter(each.first_errors(candidates).collect()) != Counter()
+        rows = each.rows_to_first_error.select("first_bad", "row_idx", F.posexplode("readings").alias("i", "value")).filter("value is not null")
+        assert rows.filter(F.struct((F.col("i") + 2).alias("col_idx"), "row_idx") > F.col("first_bad")).isEmpty()
+
+
 def test_parameter_counts_and_refused_readings(spark, load):
     counts = load.parameter_counts.filter(F.col("delivery_id").isin(D1, THREE))
     assert _rows(counts, "delivery_id", "ParameterRaw", "n_readings") == [
