@@ -2,6 +2,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from edaphic.plans import jobs
 from edaphic.plans.load import SoilLoad
 from edaphic.operators import models as MD
 from edaphic.session import rows_with_keys, run_folder
@@ -213,3 +214,12 @@ def test_load_of_one_style_reads_only_its_deliveries(spark):
     part = load.of_styles(["id_range"])
     assert {r.delivery_id for r in part.current.select("delivery_id").distinct().collect()} == {"edd-2021-000-000003"}
     assert _bag(part.load_all()) == _bag(load.style_load("id_range")) != Counter()
+
+
+def test_reviewed_load_prepares_only_reviewed_deliveries(spark, sf_small, monkeypatch):
+    exported = []
+    monkeypatch.setattr(MS, "export_for_review", lambda spark, metadata, path: exported.append(metadata))
+    jobs.load_reviewed_deliveries(spark, sf_small)
+    load = SoilLoad(SoilTables(spark, sf_small))
+    reviewed = load.metadata.join(load.styles.filter("layout_style = 'reviewed'"), "delivery_id", "left_semi")
+    assert _bag(exported[0]) == _bag(reviewed) != Counter()
