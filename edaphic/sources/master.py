@@ -29,6 +29,8 @@ LINEAGE_KEY = ["delivery_id", "block_no", "row_idx", "col_idx"]
 MASTER_PARTITION = "YearSampled"
 #: Lets a reader skip row groups without a delivery where their dictionary of values has grown too large to keep.
 DELIVERY_FILTER = {"parquet.bloom.filter.enabled#delivery_id": "true"}
+#: How the files of the master table are written.
+MASTER_FILES = {**DELIVERY_FILTER, "compression": "zstd"}
 #: Up to so many deliveries are looked for by name; a larger load reads the whole master table.
 FEW_DELIVERIES = 200
 #: Years whose files a task writes at the same time; rows of more years are sorted.
@@ -70,7 +72,7 @@ def write_master(rows: DataFrame, path: str, mode: str = "append") -> None:
     """Each task writes its own rows of every year; gathering the rows of a year first would shuffle all of them."""
     with years_side_by_side(rows.sparkSession):
         (rows.select(*SOIL_DATASET.fieldNames()).write.mode(mode)
-         .options(**DELIVERY_FILTER).partitionBy(MASTER_PARTITION).parquet(path))
+         .options(**MASTER_FILES).partitionBy(MASTER_PARTITION).parquet(path))
 
 
 def append_batch(spark: SparkSession, rows: DataFrame, master_path: str) -> DataFrame:
@@ -200,7 +202,7 @@ def relabel_master(spark: SparkSession, master_path: str, crosswalk: DataFrame)
 def rewrite_years(rows: DataFrame, master_path: str) -> None:
     """Replace the partitions of the years in ``rows`` by these rows, once all are written."""
     (rows.select(*SOIL_DATASET.fieldNames()).hint("rebalance", MASTER_PARTITION).write.mode("overwrite")
-     .options(**DELIVERY_FILTER).option("partitionOverwriteMode", "dynamic").partitionBy(MASTER_PARTITION).parquet(master_path))
+     .options(**MASTER_FILES).option("partitionOverwriteMode", "dynamic").partitionBy(MASTER_PARTITION).parquet(master_path))
 
 
 class ResumableLoad:

@@ -72,3 +72,10 @@ def test_files_without_a_delivery_are_not_read(spark):
     held.collect()
     scan = held._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 50
+
+
+def test_master_files_are_packed_tightly(spark):
+    path = f"{run_folder(spark, 'packed')}/master"
+    MS.append_batch(spark, _rows(spark, [1.0, 2.0]), path)
+    files = MS.read_master(spark, path).inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
